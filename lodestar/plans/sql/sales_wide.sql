@@ -1,0 +1,41 @@
+WITH fact AS (
+  SELECT sod.SalesOrderID AS order_id,
+         sod.ProductID AS product_id,
+         soh.OrderDate AS order_date,
+         soh.CustomerID AS customer_id,
+         CAST(COALESCE(soh.SalesPersonID, 0) AS BIGINT) AS employee_id,
+         CAST(sod.LineTotal AS DECIMAL(38,6)) AS total_value,
+         sod.OrderQty AS quantity,
+         CAST(COALESCE(edh.DepartmentID, 0) AS BIGINT) AS department_id,
+         CAST(COALESCE(edh.ShiftID, 0) AS BIGINT) AS shift_id,
+         soh.TerritoryID AS territory_id,
+         prod.ProductSubcategoryID AS product_subcategory_id,
+         sub.ProductCategoryID AS product_category_id
+  FROM order_detail sod
+  LEFT JOIN order_header soh ON soh.SalesOrderID = sod.SalesOrderID
+  LEFT JOIN salesperson sp ON soh.SalesPersonID = sp.BusinessEntityID
+  LEFT JOIN hr_employee emp ON emp.BusinessEntityID = sp.BusinessEntityID
+  LEFT JOIN department_history edh ON emp.BusinessEntityID = edh.BusinessEntityID
+  LEFT JOIN product prod ON sod.ProductID = prod.ProductID
+  LEFT JOIN product_subcategory sub ON prod.ProductSubcategoryID = sub.ProductSubcategoryID
+), dc AS (
+  SELECT c.CustomerID AS customer_id,
+         CONCAT(p.FirstName, ' ', p.MiddleName, ' ', REPLACE(p.LastName, '''', ' ')) AS full_name
+  FROM sales_customer c LEFT JOIN person p ON p.BusinessEntityID = c.PersonID
+), de AS (
+  SELECT p.BusinessEntityID AS employee_id,
+         CONCAT(p.FirstName, ' ', p.MiddleName, ' ', REPLACE(p.LastName, '''', ' ')) AS full_name
+  FROM hr_employee e LEFT JOIN person p ON p.BusinessEntityID = e.BusinessEntityID
+  WHERE p.BusinessEntityID IS NOT NULL
+)
+SELECT f.*, dc.full_name AS customer_name, de.full_name AS employee_name,
+       REPLACE(pr.Name, '''', ' ') AS product, CASE WHEN pr.ProductID IS NOT NULL THEN COALESCE(pr.Color, '') END AS color,
+       d.Name AS department, s.Name AS shift,
+       t.Name AS territory, t.CountryRegionCode AS country, t."Group" AS continent
+FROM fact f
+LEFT JOIN dc ON dc.customer_id = f.customer_id
+LEFT JOIN de ON de.employee_id = f.employee_id
+LEFT JOIN product pr ON pr.ProductID = f.product_id
+LEFT JOIN department d ON d.DepartmentID = f.department_id
+LEFT JOIN work_shift s ON s.ShiftID = f.shift_id
+LEFT JOIN sales_territory t ON t.TerritoryID = f.territory_id
