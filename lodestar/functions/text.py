@@ -65,3 +65,9 @@ def _fold_names(names: pd.Series) -> pd.Series:
 def year_month(ts: ColumnLike) -> Column:
     """The ``yyyy-MM`` text of a timestamp (NULL for NULL)."""
     return F.date_format(_col(ts), "yyyy-MM")
+
+
+def epoch_micros(ts: ColumnLike) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ value, independent of
+    the session time zone (so differences never shift across daylight-saving changes)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))

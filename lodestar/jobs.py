@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import star
+from lodestar.plans import lines, reports, star
 from lodestar.sources.tables import read_sources
 
 
@@ -47,3 +47,91 @@ def fact_sales_dated_department(spark: SparkSession, source_dir: str) -> DataFra
 
 def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.sales_wide(read_sources(spark, source_dir))
+
+
+def dedupe_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lines.dedupe_order_lines(read_sources(spark, source_dir))
+
+
+def latest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return lines.latest_order_lines(read_sources(spark, source_dir))
+
+
+def product_basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_basket_pairs(read_sources(spark, source_dir))
+
+
+def customer_repeat_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_repeat_gap(read_sources(spark, source_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_lifetime_value(read_sources(spark, source_dir))
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_rfm_segments(read_sources(spark, source_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(read_sources(spark, source_dir))
+
+
+def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customers_without_orders(read_sources(spark, source_dir))
+
+
+def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.products_never_sold(read_sources(spark, source_dir))
+
+
+def territory_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.territory_sales_share(read_sources(spark, source_dir))
+
+
+def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.discount_impact(read_sources(spark, source_dir))
+
+
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_price_history(read_sources(spark, source_dir))
+
+
+def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.order_size_distribution(read_sources(spark, source_dir))
+
+
+def salesperson_quota_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.salesperson_quota_attainment(read_sources(spark, source_dir))
+
+
+def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_line_report(read_sources(spark, source_dir))
+
+
+def sales_by_territory_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_territory_month(read_sources(spark, source_dir))
+
+
+def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_by_category(read_sources(spark, source_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_products_by_revenue(read_sources(spark, source_dir))
+
+
+def salesperson_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.salesperson_performance(read_sources(spark, source_dir))
+
+
+def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_revenue_running_total(read_sources(spark, source_dir))
+
+
+def yoy_growth_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.yoy_growth_by_territory(read_sources(spark, source_dir))
+
+
+def department_shift_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.department_shift_sales(read_sources(spark, source_dir))

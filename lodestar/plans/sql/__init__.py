@@ -2,16 +2,20 @@
 
 Each ``<query>.sql`` file states what the query of the same name returns, written
 for an independent SQL engine (DuckDB) over views named like the source tables.
-The tests run both and compare the results.
+The tests run both and compare the results.  A ``{{other}}`` placeholder stands
+for the full text of ``other.sql``, so shared building blocks (the sales fact, the
+latest line versions) are written once.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text()
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: reference_sql(m.group(1)), text)
 
 
 def reference_names() -> list[str]:

@@ -134,12 +134,14 @@ def test_golden_dated_department_one_row_per_line(spark):
 
 def test_shuffle_path_equals_broadcast_path(spark, sf_dir):
     spark.conf.set("lodestar.broadcast.maxRows", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = jobs.fact_sales(spark, sf_dir)
         plan = shuffled._jdf.queryExecution().executedPlan().toString()
         got = shuffled.groupBy().agg(F.count("*"), F.sum("total_value")).collect()
     finally:
         spark.conf.unset("lodestar.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     want = jobs.fact_sales(spark, sf_dir).groupBy().agg(F.count("*"), F.sum("total_value")).collect()
     assert got == want
     assert "BroadcastHashJoin" not in plan
