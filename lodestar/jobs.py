@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import lines, reports, star
+from lodestar.plans import estimates, lines, people, quality, reports, star
 from lodestar.sources.tables import read_sources
 
 
@@ -135,3 +135,59 @@ def yoy_growth_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def department_shift_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.department_shift_sales(read_sources(spark, source_dir))
+
+
+def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_key_report(read_sources(spark, source_dir))
+
+
+def header_line_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.header_line_consistency(read_sources(spark, source_dir))
+
+
+def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.fact_fanout_audit(read_sources(spark, source_dir))
+
+
+def reconcile_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.reconcile_line_totals(read_sources(spark, source_dir))
+
+
+def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_profile(read_sources(spark, source_dir))
+
+
+def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quarantine_order_lines(read_sources(spark, source_dir))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_distinct_customers_by_month(read_sources(spark, source_dir))
+
+
+def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_line_total_quantiles(read_sources(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.approx_top_products(read_sources(spark, source_dir))
+
+
+def stratified_line_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    return estimates.stratified_line_sample(read_sources(spark, source_dir))
+
+
+def employee_reporting_levels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return people.employee_reporting_levels(read_sources(spark, source_dir))
+
+
+def manager_rollup_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return people.manager_rollup_sales(read_sources(spark, source_dir))
+
+
+def person_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return people.person_duplicate_groups(read_sources(spark, source_dir))
+
+
+def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_schema_check(spark, source_dir)

@@ -1,0 +1,64 @@
+"""Bounded-memory frequency sketch for heavy hitters.
+
+``heavy_hitters`` keeps a Misra-Gries summary of at most ``counters`` entries per
+task (one pass over each partition, Arrow batches processed with pandas), then sums
+the per-task summaries by key.  Each estimate undercounts the true count by at most
+rows / (counters + 1), whatever the distribution, so with enough counters every item
+above a share threshold is found and none far below it is reported.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+_SUMMARY_SCHEMA = StructType(
+    [StructField("item", LongType()), StructField("est", LongType()), StructField("seen", LongType())]
+)
+
+
+def _misra_gries(counters: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        seen = 0
+        for batch in batches:
+            values = batch["item"].dropna()
+            seen += len(batch)
+            merged = summary.add(values.value_counts(), fill_value=0)
+            if len(merged) > counters:
+                # Subtract the (counters + 1)-th largest count and drop what falls to
+                # zero: the mergeable Misra-Gries reduction.
+                cut = merged.nlargest(counters + 1).iloc[-1]
+                merged = merged[merged > cut] - cut
+            summary = merged.astype("int64")
+        out = pd.DataFrame({"item": summary.index.astype("int64"), "est": summary.values, "seen": 0})
+        total = pd.DataFrame({"item": [None], "est": [0], "seen": [seen]})
+        yield pd.concat([out, total], ignore_index=True).astype({"est": "int64", "seen": "int64"})
+
+    return summarize
+
+
+def heavy_hitters(items: DataFrame, column: str, min_share: float, counters: int = 4096) -> DataFrame:
+    """Items of ``column`` whose share of rows may reach ``min_share``, with estimates.
+
+    Returns (item, est, rows): ``est`` never exceeds the true count and is at most
+    rows / (counters + 1) below it.  Items with est >= (min_share - rows/(counters+1))
+    are returned, so every item with a true share >= ``min_share`` is included.
+    """
+    summaries = items.select(F.col(column).cast("bigint").alias("item")).mapInPandas(
+        _misra_gries(counters), _SUMMARY_SCHEMA
+    )
+    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
+    # After the merge there are at most counters x tasks rows, so a global window is cheap.
+    rows = F.sum("seen").over(Window.partitionBy())
+    slack = 1.0 / (counters + 1)
+    return (
+        merged.withColumn("rows", rows)
+        .where(F.col("item").isNotNull())
+        .where(F.col("est") >= (F.lit(min_share - slack) * F.col("rows")))
+        .select("item", "est", "rows")
+    )
