@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import estimates, lines, people, quality, reports, star
+from lodestar.plans import estimates, lines, models, people, quality, reports, star
 from lodestar.sources.tables import read_sources
 
 
@@ -191,3 +191,19 @@ def person_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.source_schema_check(spark, source_dir)
+
+
+def demand_forecast_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.demand_forecast_product_month(read_sources(spark, source_dir))
+
+
+def customer_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_churn_model(read_sources(spark, source_dir))
+
+
+def order_line_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.order_line_anomalies(read_sources(spark, source_dir))
+
+
+def customer_segments_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments_clustering(read_sources(spark, source_dir))
