@@ -13,6 +13,7 @@ key are taken whole, and only that boundary bucket is ranked row by row.
 from __future__ import annotations
 
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +36,10 @@ def stratified_sample(
 
     ``row_id`` must identify rows uniquely.  NULL strata form one stratum.
     """
-    keyed = df.withColumn("_u", hash_uniform(seed, row_id))
+    # The population is scanned several times (sizes, key buckets, final pick), so it
+    # is persisted (executor memory, spilling to disk) while the sample is drawn;
+    # a lost executor only means recomputing its blocks from the lineage.
+    keyed = df.withColumn("_u", hash_uniform(seed, row_id)).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
     plan = sizes.select(
         stratum,

@@ -18,12 +18,12 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodestar.plans import star
 from lodestar.sinks.tables import replace_contents, stage
+from lodestar.sources.files import list_names, write_bytes
 
 Sources = Mapping[str, DataFrame]
 StepHook = Callable[[str, str], None]
@@ -96,46 +96,34 @@ def refresh_facts(spark: SparkSession, src: Sources, database: str, staging_dir:
 
 
 # --------------------------------------------------------------------------- journal
-
-JOURNAL_SCHEMA = StructType(
-    [
-        StructField("run_id", StringType()),
-        StructField("event", StringType()),
-        StructField("table_name", StringType()),
-        StructField("at", TimestampNTZType()),
-    ]
-)
+#
+# The journal is a folder of empty marker files, one per event, named
+# ``<run>/<sequence>.<event>.<table>``.  Writing a marker is a single small file
+# write from the driver, so recording progress costs no Spark job.
 
 
 def _journal(staging_dir: str) -> str:
     return f"{staging_dir}/_journal"
 
 
-def _read_journal(spark: SparkSession, staging_dir: str) -> list:
-    try:
-        return spark.read.schema(JOURNAL_SCHEMA).json(_journal(staging_dir)).collect()
-    except AnalysisException:
-        return []
-
-
-def _record(spark: SparkSession, staging_dir: str, run_id: str, event: str, table: str | None) -> None:
-    row = [(run_id, event, table, dt.datetime.now())]
-    spark.createDataFrame(row, JOURNAL_SCHEMA).coalesce(1).write.mode("append").json(_journal(staging_dir))
+def _record(staging_dir: str, run_id: str, event: str, table: str | None) -> None:
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    write_bytes(f"{_journal(staging_dir)}/{run_id}/{stamp}.{event}.{table or '-'}", b"")
 
 
-def _unfinished_run(entries: list) -> tuple[str, set, set] | None:
-    runs: dict[str, dict] = {}
-    for e in sorted(entries, key=lambda r: r["at"]):
-        run = runs.setdefault(e["run_id"], {"start": e["at"], "staged": set(), "published": set(), "done": False})
-        if e["event"] in ("staged", "published"):
-            run[e["event"]].add(e["table_name"])
-        elif e["event"] == "done":
-            run["done"] = True
-    open_runs = [(r["start"], k, r) for k, r in runs.items() if not r["done"]]
-    if not open_runs:
+def _unfinished_run(staging_dir: str) -> tuple[str, set, set] | None:
+    runs = []
+    for run_id in list_names(_journal(staging_dir)):
+        events = sorted(list_names(f"{_journal(staging_dir)}/{run_id}"))
+        if not events or any(e.split(".")[1] == "done" for e in events):
+            continue
+        staged = {e.split(".", 2)[2] for e in events if e.split(".")[1] == "staged"}
+        published = {e.split(".", 2)[2] for e in events if e.split(".")[1] == "published"}
+        runs.append((events[0], run_id, staged, published))
+    if not runs:
         return None
-    _, run_id, run = max(open_runs)
-    return run_id, run["staged"], run["published"]
+    _, run_id, staged, published = max(runs)
+    return run_id, staged, published
 
 
 def refresh_star(
@@ -153,23 +141,23 @@ def refresh_star(
     is called after each staged or published table, for progress reporting.
     Returns (table_name, row_count) of the seven tables after the run.
     """
-    resumed = _unfinished_run(_read_journal(spark, staging_dir))
+    resumed = _unfinished_run(staging_dir)
     if resumed:
         run_id, staged_done, published_done = resumed
     else:
         run_id, staged_done, published_done = uuid.uuid4().hex, set(), set()
-        _record(spark, staging_dir, run_id, "start", None)
+        _record(staging_dir, run_id, "start", None)
     hook = on_step or (lambda event, table: None)
     paths = {t: f"{staging_dir}/{run_id}/{t}" for t in STAR_TABLES}
     for t in STAR_TABLES:
         if t not in staged_done:
             stage(MODELS[t](src), paths[t])
-            _record(spark, staging_dir, run_id, "staged", t)
+            _record(staging_dir, run_id, "staged", t)
             hook("staged", t)
     for t in STAR_TABLES:
         if t not in published_done:
             replace_contents(spark, f"{database}.{t}", spark.read.parquet(paths[t]))
-            _record(spark, staging_dir, run_id, "published", t)
+            _record(staging_dir, run_id, "published", t)
             hook("published", t)
-    _record(spark, staging_dir, run_id, "done", None)
+    _record(staging_dir, run_id, "done", None)
     return table_counts(spark, database, STAR_TABLES)
