@@ -5,9 +5,11 @@ matches.  Two things decide the plan:
 
 * a lookup side of checked, bounded size is broadcast, so the large side is never
   shuffled for it;
-* otherwise both sides shuffle on the key, and left rows with a NULL key bypass the
-  join entirely.  Those rows would all hash to one shuffle partition (most orders
-  have no salesperson, for instance), turning that partition into a straggler.
+* otherwise both sides shuffle on the key.  Left rows with a NULL key can never
+  match, but they would all hash to one shuffle partition (most orders have no
+  salesperson, for instance) and make it a straggler.  They are spread instead: the
+  join also compares a second key that is 0 on the right side and on non-NULL left
+  keys, and a deterministic hash of the row for NULL left keys.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ from pyspark.sql import functions as F
 
 from lodestar.config import broadcast_row_limit
 
+# Number of distinct spread values given to NULL-key rows in a shuffle join; any
+# value above the shuffle partition count spreads them over every partition.
+NULL_SPREAD = 4096
+
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (default: the session limit).
@@ -49,8 +55,12 @@ def left_lookup(
     cond = F.col(left_key) == F.col(right_key)
     if small:
         return left.join(F.broadcast(right), cond, "left")
-    keyed = left.where(F.col(left_key).isNotNull()).join(right, cond, "left")
-    unkeyed = left.where(F.col(left_key).isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    )
-    return keyed.unionByName(unkeyed)
+    spread = F.when(
+        F.col(left_key).isNull(), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(NULL_SPREAD))
+    ).otherwise(F.lit(0))
+    salted = left.withColumn("_null_spread", spread)
+    # Always 0, but computed from the key: a literal 0 would be folded away by the
+    # optimizer and the spread value would stop being part of the shuffle key.
+    target = right.withColumn("_null_spread_r", F.pmod(F.xxhash64(F.col(right_key)), F.lit(1)))
+    joined = salted.join(target, cond & (F.col("_null_spread") == F.col("_null_spread_r")), "left")
+    return joined.drop("_null_spread", "_null_spread_r")
