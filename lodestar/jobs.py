@@ -207,3 +207,7 @@ def order_line_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_segments_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.customer_segments_clustering(read_sources(spark, source_dir))
+
+
+def star_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.star_key_coverage(read_sources(spark, source_dir))

@@ -315,3 +315,58 @@ def route_quarantine(checked: DataFrame, clean_table: str, quarantine_table: str
     one pass and the clean ones in another; every row lands in exactly one."""
     checked.where(F.col("reason").isNull()).drop("reason").write.mode("append").saveAsTable(clean_table)
     checked.where(F.col("reason").isNotNull()).write.mode("append").saveAsTable(quarantine_table)
+
+
+# --------------------------------------------------------------------------- star coverage
+
+# Fact key column → the dimension (and its key) it points to.
+STAR_KEYS: tuple[tuple[str, str, str], ...] = (
+    ("customer_id", "dim_customer", "customer_id"),
+    ("employee_id", "dim_employee", "employee_id"),
+    ("product_id", "dim_product", "product_id"),
+    ("department_id", "dim_department", "department_id"),
+    ("shift_id", "dim_shift", "shift_id"),
+    ("territory_id", "dim_territory", "territory_id"),
+)
+
+
+def star_key_coverage(src: Sources) -> DataFrame:
+    """Per fact key column: fact rows, rows with a NULL key, rows with the 'unknown'
+    key 0 that no dimension row carries, and rows (and distinct values) of other
+    keys missing from their dimension.
+
+    The fact is computed once: its six key columns are stacked into (column, value)
+    pairs and counted per distinct value (map-side combined) before they meet the
+    stacked dimension keys.
+    """
+    fact = star.fact_sales(src)
+    stacked = fact.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).alias("value")) for c, _, _ in STAR_KEYS])).alias("k")
+    ).select("k.*")
+    counts = stacked.groupBy("key_column", "value").agg(F.count(F.lit(1)).alias("n"))
+    dims = None
+    for column, dim, key in STAR_KEYS:
+        part = (
+            star.DIMENSION_MODELS[dim](src)
+            .where(F.col(key).isNotNull())
+            .select(F.lit(column).alias("d_column"), F.col(key).alias("d_key"))
+            .distinct()
+        )
+        dims = part if dims is None else dims.unionByName(part)
+    joined = counts.join(
+        dims, (F.col("key_column") == F.col("d_column")) & (F.col("value") == F.col("d_key")), "left"
+    )
+    absent = F.col("d_key").isNull() & F.col("value").isNotNull()
+    out = joined.groupBy("key_column").agg(
+        F.sum("n").alias("fact_rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_keys"),
+        F.sum(F.when(absent & (F.col("value") == 0), F.col("n")).otherwise(0)).alias("unknown_keys"),
+        F.sum(F.when(absent & (F.col("value") != 0), F.col("n")).otherwise(0)).alias("missing_rows"),
+        F.count_if(absent & (F.col("value") != 0)).alias("missing_values"),
+    )
+    names = F.create_map(*[x for c, d, _ in STAR_KEYS for x in (F.lit(c), F.lit(d))])
+    return out.select(
+        "key_column",
+        names[F.col("key_column")].alias("dimension"),
+        *[F.col(c).cast("bigint").alias(c) for c in ("fact_rows", "null_keys", "unknown_keys", "missing_rows", "missing_values")],
+    )

@@ -3,12 +3,12 @@
 Each model is a pure function from source DataFrames (a mapping keyed by source table
 name, see ``lodestar.sources.read_sources``) to one DataFrame, so the same model runs
 over Parquet extracts, JDBC reads or streams.  The semantics are those of the
-warehouse's original SQL, kept exactly, including its quirks:
+star's long-standing SQL definitions, kept exactly, including their quirks:
 
 * ``clean(x)`` replaces every apostrophe with one space and keeps NULL;
 * ``cat(...)`` concatenates with NULL counting as empty text and keeps separators, so a
   missing middle name leaves two adjacent spaces;
-* source ids serve as keys; 0 means "unknown" where the original SQL defaults a key.
+* source ids serve as keys; 0 means "unknown" where the definitions default a key.
 """
 
 from __future__ import annotations
@@ -200,7 +200,7 @@ def fact_sales_from_lines(src: Sources, lines: DataFrame, carry: Sequence[str] =
     department history row of that employee (with no date condition), the product
     and its subcategory.  The fact's grain is therefore order line x reached history
     row: a salesperson with two history rows counts each of their lines twice.  This
-    is what the warehouse's original query computes, and it is kept on purpose; see
+    is how the star has always defined the fact, and it is kept on purpose; see
     ``fact_sales_dated_department`` for one row per line.  Columns named in
     ``carry`` are passed through from the line to each of its fact rows.
 

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the sample data folders, and a DuckDB
-connection over the same Parquet files for reference results."""
+connection over the same Parquet files for expected results."""
 
 from __future__ import annotations
 

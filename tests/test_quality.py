@@ -20,6 +20,7 @@ AUDITS = [
     "reconcile_line_totals",
     "null_profile",
     "quarantine_order_lines",
+    "star_key_coverage",
 ]
 
 
@@ -29,7 +30,7 @@ def test_audit_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(df, duck_over(sf_dir), reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["quarantine_order_lines", "null_profile", "orphan_key_report"])
+@pytest.mark.parametrize("name", ["quarantine_order_lines", "null_profile", "orphan_key_report", "star_key_coverage"])
 def test_audit_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, duck_over(odd_dir), reference_sql(name))
