@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -52,13 +52,12 @@ def heavy_hitters(items: DataFrame, column: str, min_share: float, counters: int
     summaries = items.select(F.col(column).cast("bigint").alias("item")).mapInPandas(
         _misra_gries(counters), _SUMMARY_SCHEMA
     )
-    merged = summaries.groupBy("item").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
-    # After the merge there are at most counters x tasks rows, so a global window is cheap.
-    rows = F.sum("seen").over(Window.partitionBy())
+    # The summaries are written once (one pass over the data); the row total and the
+    # merged estimates are then read from them.
+    staged = summaries.checkpoint()
+    rows = staged.agg(F.sum("seen")).collect()[0][0] or 0
+    merged = staged.where(F.col("item").isNotNull()).groupBy("item").agg(F.sum("est").alias("est"))
     slack = 1.0 / (counters + 1)
-    return (
-        merged.withColumn("rows", rows)
-        .where(F.col("item").isNotNull())
-        .where(F.col("est") >= (F.lit(min_share - slack) * F.col("rows")))
-        .select("item", "est", "rows")
+    return merged.where(F.col("est") >= F.lit((min_share - slack) * rows)).select(
+        "item", "est", F.lit(rows).cast("bigint").alias("rows")
     )
