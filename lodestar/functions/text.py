@@ -1,5 +1,6 @@
-"""Scalar column expressions.  All are built-in Spark expressions, so they stay inside
-whole-stage code generation; none of them runs Python per row."""
+"""Scalar column expressions.  All but ``fold_name`` are built-in Spark expressions,
+so they stay inside whole-stage code generation; ``fold_name`` needs Unicode
+normalization, which Spark lacks, and runs as an Arrow-batched pandas UDF."""
 
 from __future__ import annotations
 
@@ -55,9 +56,9 @@ def fold_name(c: ColumnLike) -> Column:
 @F.pandas_udf(StringType())
 def _fold_names(names: pd.Series) -> pd.Series:
     decomposed = names.str.normalize("NFD")
-    # Combining marks (accents) are the characters with a non-zero combining class.
+    # Combining marks (accents and the like) are the characters of Unicode category M.
     bare = decomposed.map(
-        lambda s: s if s is None or s != s else "".join(ch for ch in s if not unicodedata.combining(ch))
+        lambda s: s if s is None or s != s else "".join(ch for ch in s if not unicodedata.category(ch).startswith("M"))
     )
     return bare.str.casefold().str.strip().str.replace(r"\s+", " ", regex=True)
 

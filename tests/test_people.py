@@ -112,7 +112,7 @@ def test_manager_rollup_on_extracts(spark, sf_dir):
 
 
 def _fold(s: str) -> str:
-    s = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
+    s = "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.category(ch).startswith("M"))
     return " ".join(s.casefold().split())
 
 
