@@ -85,18 +85,16 @@ def customer_repeat_gap(src: Sources) -> DataFrame:
     orders = src["order_header"].where(F.col("CustomerID").isNotNull()).select(
         "CustomerID", F.col("OrderDate").alias("ts"), year_month("OrderDate").alias("slice")
     )
-    secs = epoch_micros("ts") / 1e6
+    micros = epoch_micros("ts")
     w = Window.partitionBy("CustomerID", "slice").orderBy("ts")
-    inner = orders.withColumn("gap", secs - F.lag(secs).over(w)).groupBy("CustomerID", "slice").agg(
+    inner = orders.withColumn("gap", micros - F.lag(micros).over(w)).groupBy("CustomerID", "slice").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("ts").alias("first"),
         F.max("ts").alias("last"),
         F.max("gap").alias("inner_gap"),
     )
     ws = Window.partitionBy("CustomerID").orderBy("slice")
-    slices = inner.withColumn(
-        "cross_gap", epoch_micros("first") / 1e6 - F.lag(epoch_micros("last") / 1e6).over(ws)
-    )
+    slices = inner.withColumn("cross_gap", epoch_micros("first") - F.lag(epoch_micros("last")).over(ws))
     per_customer = slices.groupBy("CustomerID").agg(
         F.sum("n").alias("orders"),
         F.min("first").alias("first"),
@@ -107,7 +105,7 @@ def customer_repeat_gap(src: Sources) -> DataFrame:
         "CustomerID",
         F.col("orders").cast("bigint").alias("orders"),
         ((epoch_micros("last") - epoch_micros("first")) / 1e6 / 86400.0 / (F.col("orders") - 1)).alias("avg_gap_days"),
-        (F.col("max_gap") / 86400.0).alias("max_gap_days"),
+        (F.col("max_gap") / 1e6 / 86400.0).alias("max_gap_days"),
     )
 
 
