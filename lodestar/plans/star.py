@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.functions.text import concat_text, id_label, null_default, replace_text
+from lodestar.operators.columns import project
 from lodestar.operators.joins import left_lookup
 
 Sources = Mapping[str, DataFrame]
@@ -125,21 +126,17 @@ def dim_department(src: Sources) -> DataFrame:
 
 def dim_shift(src: Sources) -> DataFrame:
     """Shifts, with start and end times of day passed through as ``HH:mm:ss`` text."""
-    return src["work_shift"].select(
-        F.col("ShiftID").alias("shift_id"),
-        F.col("Name").alias("shift"),
-        F.col("StartTime").alias("start_shift"),
-        F.col("EndTime").alias("end_shift"),
+    return project(
+        src["work_shift"],
+        {"ShiftID": "shift_id", "Name": "shift", "StartTime": "start_shift", "EndTime": "end_shift"},
     )
 
 
 def dim_territory(src: Sources) -> DataFrame:
     """Territories with their country code and continent (the ``Group`` column)."""
-    return src["sales_territory"].select(
-        F.col("TerritoryID").alias("territory_id"),
-        F.col("Name").alias("territory"),
-        F.col("CountryRegionCode").alias("country"),
-        F.col("Group").alias("continent"),
+    return project(
+        src["sales_territory"],
+        {"TerritoryID": "territory_id", "Name": "territory", "CountryRegionCode": "country", "Group": "continent"},
     )
 
 

@@ -56,3 +56,17 @@ def test_global_rank_and_ntile_match_python(spark):
     for r in out:
         sizes[r["tile"]] = sizes.get(r["tile"], 0) + 1
     assert sizes == {1: 143, 2: 143, 3: 143, 4: 143, 5: 143, 6: 143, 7: 142}
+
+
+def test_project_resolves_names_case_insensitively(spark):
+    import pytest
+
+    from lodestar.operators.columns import project
+
+    df = spark.createDataFrame([(1, "Europe")], "TerritoryID BIGINT, `Group` STRING")
+    assert project(df, {"territoryid": "territory_id", "GROUP": "continent"}).collect()[0].asDict() == {
+        "territory_id": 1,
+        "continent": "Europe",
+    }
+    with pytest.raises(ValueError, match="Missing"):
+        project(df, {"Missing": "x"})
