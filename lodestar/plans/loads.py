@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodestar.plans import star
-from lodestar.sinks.tables import replace_contents, stage
-from lodestar.sources.files import list_names, write_bytes
+from lodestar.sinks.tables import publish_through_staging, replace_contents, stage
+from lodestar.sources.files import list_names, remove_folder, write_bytes
 
 Sources = Mapping[str, DataFrame]
 StepHook = Callable[[str, str], None]
@@ -84,14 +84,14 @@ def refresh_dimensions(
     staged = {t: stage(MODELS[t](src), f"{staging_dir}/{run}/{t}") for t in chosen}
     for t in chosen:
         replace_contents(spark, f"{database}.{t}", staged[t])
+    remove_folder(f"{staging_dir}/{run}")  # made by this call, now published
     return table_counts(spark, database, chosen)
 
 
 def refresh_facts(spark: SparkSession, src: Sources, database: str, staging_dir: str) -> DataFrame:
     """Empty and reload the sales fact from staged rows; reruns give the same table.
     Returns the table as read back."""
-    staged = stage(star.fact_sales(src), f"{staging_dir}/{uuid.uuid4().hex}/{FACT}")
-    replace_contents(spark, f"{database}.{FACT}", staged)
+    publish_through_staging(spark, f"{database}.{FACT}", star.fact_sales(src), f"{staging_dir}/{uuid.uuid4().hex}")
     return spark.table(f"{database}.{FACT}")
 
 
@@ -160,4 +160,7 @@ def refresh_star(
             _record(staging_dir, run_id, "published", t)
             hook("published", t)
     _record(staging_dir, run_id, "done", None)
+    if not resumed:
+        # Every staged table of this run was made by this call and is now published.
+        remove_folder(f"{staging_dir}/{run_id}")
     return table_counts(spark, database, STAR_TABLES)

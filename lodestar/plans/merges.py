@@ -9,6 +9,7 @@ stages them completely, and then replaces the target's contents.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.versions import latest_per_key
 from lodestar.plans import star
 from lodestar.plans.lines import latest_lines
-from lodestar.sinks.tables import replace_contents, stage
+from lodestar.sinks.tables import publish_through_staging
 
 Sources = Mapping[str, DataFrame]
 
@@ -44,7 +45,7 @@ def upsert_table(
 ) -> None:
     """Merge ``batch`` into the keyed ``table`` (see ``merge_newer``) through staging."""
     merged = merge_newer(spark.table(table), batch, key, version)
-    replace_contents(spark, table, stage(merged, f"{staging_dir}/{run_name}"))
+    publish_through_staging(spark, table, merged, f"{staging_dir}/{run_name}-{uuid.uuid4().hex[:12]}")
 
 
 # --------------------------------------------------------------------------- fact
@@ -101,8 +102,9 @@ def incremental_fact_upsert(
     versions = known.join(touched, F.col("SalesOrderDetailID") == F.col("touched_id"), "left_semi")
     fresh = line_fact(src, latest_lines(versions))
     kept = spark.table(fact_table).join(touched, F.col("line_id") == F.col("touched_id"), "left_anti")
-    staged = stage(kept.unionByName(fresh), f"{staging_dir}/{job}-{new_mark:%Y%m%d%H%M%S%f}")
-    replace_contents(spark, fact_table, staged)
+    publish_through_staging(
+        spark, fact_table, kept.unionByName(fresh), f"{staging_dir}/{job}-{new_mark:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+    )
     spark.createDataFrame([(job, new_mark)], WATERMARK_DDL).write.insertInto(watermark_table)
     return spark.table(fact_table)
 

@@ -12,6 +12,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodestar.sources.files import remove_folder
+
 
 def _checked_cast(c: str, target_type) -> F.Column:
     """Cast to the target type; a non-NULL value that does not convert fails the job
@@ -67,6 +69,13 @@ def replace_contents(spark: SparkSession, table: str, staged: DataFrame) -> None
     conform_to_table(staged, spark.table(table).schema).write.insertInto(table, overwrite=True)
 
 
+def publish_through_staging(spark: SparkSession, table: str, df: DataFrame, staging_path: str) -> None:
+    """Stage ``df`` completely at ``staging_path`` (a new folder for this call), replace
+    ``table``'s contents from it, then delete the staged copy, which this call made."""
+    replace_contents(spark, table, stage(df, staging_path))
+    remove_folder(staging_path)
+
+
 def truncate_tables(spark: SparkSession, tables: Iterable[str]) -> None:
     """Empty each table, keeping its schema."""
     for t in tables:

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.plans import star
 from lodestar.plans.merges import merge_newer
-from lodestar.sinks.tables import replace_contents, stage
+from lodestar.sinks.tables import publish_through_staging
 from lodestar.sources.tables import SOURCE_SCHEMAS
 
 Sources = Mapping[str, DataFrame]
@@ -50,7 +51,7 @@ def start_latest_lines(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merged = merge_newer(spark.table(table), batch, "SalesOrderDetailID", "ModifiedDate")
-        replace_contents(spark, table, stage(merged, f"{staging_dir}/lines-{batch_id}"))
+        publish_through_staging(spark, table, merged, f"{staging_dir}/lines-{batch_id}-{uuid.uuid4().hex[:12]}")
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -86,13 +87,15 @@ def start_daily_sales(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merged = merge_newer(spark.table(lines_table), batch, "SalesOrderDetailID", "ModifiedDate")
-        replace_contents(spark, lines_table, stage(merged, f"{staging_dir}/lines-{batch_id}"))
+        publish_through_staging(spark, lines_table, merged, f"{staging_dir}/lines-{batch_id}-{uuid.uuid4().hex[:12]}")
         h = headers.select(F.col("SalesOrderID").alias("h_order"), F.to_date("OrderDate").alias("t_day"))
         touched = batch.select("SalesOrderID").distinct().join(h, F.col("SalesOrderID") == F.col("h_order")).select("t_day").distinct()
         current = spark.table(lines_table)
         fresh = daily_sales(current, headers).join(touched, F.col("order_day") == F.col("t_day"), "left_semi")
         kept = spark.table(daily_table).join(touched, F.col("order_day") == F.col("t_day"), "left_anti")
-        replace_contents(spark, daily_table, stage(kept.unionByName(fresh), f"{staging_dir}/daily-{batch_id}"))
+        publish_through_staging(
+            spark, daily_table, kept.unionByName(fresh), f"{staging_dir}/daily-{batch_id}-{uuid.uuid4().hex[:12]}"
+        )
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
