@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -126,12 +127,28 @@ def _unfinished_run(staging_dir: str) -> tuple[str, set, set] | None:
     return run_id, staged, published
 
 
+def _run_all(step: Callable[[str], None], tables: list[str], parallelism: int) -> None:
+    """Run ``step`` for every table, up to ``parallelism`` at a time; the first
+    failure is raised once all started steps have ended."""
+    if parallelism <= 1 or len(tables) <= 1:
+        for t in tables:
+            step(t)
+        return
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(step, t) for t in tables]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+
+
 def refresh_star(
     spark: SparkSession,
     src: Sources,
     database: str,
     staging_dir: str,
     on_step: StepHook | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Rebuild the six dimensions and the sales fact.
 
@@ -139,6 +156,8 @@ def refresh_star(
     failure stops the run before the fact is published.  A rerun after a stop
     resumes the unfinished run (see the module docstring).  ``on_step(event, table)``
     is called after each staged or published table, for progress reporting.
+    Up to ``parallelism`` tables are staged, and dimensions published, at the same
+    time (concurrent Spark jobs), so small dimensions overlap with the fact.
     Returns (table_name, row_count) of the seven tables after the run.
     """
     resumed = _unfinished_run(staging_dir)
@@ -149,16 +168,22 @@ def refresh_star(
         _record(staging_dir, run_id, "start", None)
     hook = on_step or (lambda event, table: None)
     paths = {t: f"{staging_dir}/{run_id}/{t}" for t in STAR_TABLES}
-    for t in STAR_TABLES:
-        if t not in staged_done:
-            stage(MODELS[t](src), paths[t])
-            _record(staging_dir, run_id, "staged", t)
-            hook("staged", t)
-    for t in STAR_TABLES:
-        if t not in published_done:
-            replace_contents(spark, f"{database}.{t}", spark.read.parquet(paths[t]))
-            _record(staging_dir, run_id, "published", t)
-            hook("published", t)
+
+    def stage_one(t: str) -> None:
+        stage(MODELS[t](src), paths[t])
+        _record(staging_dir, run_id, "staged", t)
+        hook("staged", t)
+
+    def publish_one(t: str) -> None:
+        replace_contents(spark, f"{database}.{t}", spark.read.parquet(paths[t]))
+        _record(staging_dir, run_id, "published", t)
+        hook("published", t)
+
+    # The fact first: it is the longest job, and the dimensions fill in around it.
+    _run_all(stage_one, [t for t in (FACT, *star.DIMENSIONS) if t not in staged_done], parallelism)
+    _run_all(publish_one, [t for t in star.DIMENSIONS if t not in published_done], parallelism)
+    if FACT not in published_done:
+        publish_one(FACT)
     _record(staging_dir, run_id, "done", None)
     if not resumed:
         # Every staged table of this run was made by this call and is now published.
