@@ -12,11 +12,21 @@ BROADCAST_ROWS_KEY = "lodestar.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+# Largest estimated size of a broadcast lookup side, in bytes.
+BROADCAST_BYTES_KEY = "lodestar.broadcast.maxBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
 def broadcast_row_limit(spark: SparkSession) -> int:
     value = spark.conf.get(BROADCAST_ROWS_KEY, None)
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    value = spark.conf.get(BROADCAST_BYTES_KEY, None)
+    return int(value) if value else DEFAULT_BROADCAST_BYTES
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

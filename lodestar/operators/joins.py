@@ -17,20 +17,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodestar.config import broadcast_row_limit
+from lodestar.config import broadcast_byte_limit, broadcast_row_limit
 
 # Number of distinct spread values given to NULL-key rows in a shuffle join; any
 # value above the shuffle partition count spreads them over every partition.
 NULL_SPREAD = 4096
 
 
+# Estimated bytes per value, by type; text is assumed to average 32 bytes.
+_WIDTHS = {
+    "boolean": 1, "byte": 1, "short": 2, "integer": 4, "long": 8, "float": 4, "double": 8,
+    "date": 4, "timestamp": 8, "timestamp_ntz": 8, "string": 32, "binary": 32,
+}
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough per-row size of ``df`` from its schema (decimals 16, other types 32)."""
+    total = 16  # per-row overhead of a hashed broadcast relation
+    for f in df.schema.fields:
+        name = f.dataType.typeName()
+        total += 16 if name.startswith("decimal") else _WIDTHS.get(name, 32)
+    return total
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (default: the session limit).
+    """True when ``df`` has at most ``max_rows`` rows (default: the session limit) and
+    its estimated size (rows x ``estimated_row_bytes``) stays under the session's
+    byte limit.
 
     Counting is one cheap job over the lookup side only (column-pruned, and answered
     from Parquet footers for plain scans); it is what proves the broadcast bound.
     """
-    limit = broadcast_row_limit(df.sparkSession) if max_rows is None else max_rows
+    spark = df.sparkSession
+    limit = broadcast_row_limit(spark) if max_rows is None else max_rows
+    limit = min(limit, broadcast_byte_limit(spark) // estimated_row_bytes(df))
     return df.limit(limit + 1).count() <= limit
 
 
@@ -46,7 +66,8 @@ def left_lookup(
 
     Column names of the two sides must be disjoint; every column of both is kept.
     ``broadcast`` forces the strategy; by default the right side is broadcast when
-    ``fits_broadcast`` proves it small, and shuffled otherwise.
+    ``fits_broadcast`` proves it small (rows and estimated bytes), and shuffled
+    otherwise.
     """
     clash = set(left.columns) & set(right.columns)
     if clash:

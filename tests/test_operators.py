@@ -70,3 +70,16 @@ def test_project_resolves_names_case_insensitively(spark):
     }
     with pytest.raises(ValueError, match="Missing"):
         project(df, {"Missing": "x"})
+
+
+def test_broadcast_bound_counts_rows_and_bytes(spark):
+    from lodestar.operators.joins import estimated_row_bytes, fits_broadcast
+
+    df = spark.createDataFrame([(i, "x" * 10) for i in range(100)], "k BIGINT, v STRING")
+    assert estimated_row_bytes(df) == 16 + 8 + 32
+    assert fits_broadcast(df) and not fits_broadcast(df, max_rows=99)
+    spark.conf.set("lodestar.broadcast.maxBytes", str(56 * 50))
+    try:
+        assert not fits_broadcast(df)
+    finally:
+        spark.conf.unset("lodestar.broadcast.maxBytes")
