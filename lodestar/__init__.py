@@ -16,4 +16,13 @@ Subpackages:
 - ``streaming`` Structured Streaming versions of the line-level loads.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors (pandas UDFs, mapInPandas decoders, fetchers) are
+# shipped with each task by value, so executors need no copy of this package on
+# their Python path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["config"]
