@@ -71,20 +71,24 @@ def refresh_dimensions(
     database: str,
     staging_dir: str,
     only: Iterable[str] | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Replace the contents of the selected dimensions (default: all six).
 
     The selection is validated before anything is written; unselected dimensions
-    are untouched.  Returns (table_name, row_count) of each refreshed table.
+    are untouched.  Up to ``parallelism`` dimensions are staged at the same time,
+    and none is published before all are staged.  Returns (table_name, row_count)
+    of each refreshed table.
     """
     chosen = list(star.DIMENSIONS if only is None else only)
     unknown = sorted(set(chosen) - set(star.DIMENSIONS))
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}; choose among {list(star.DIMENSIONS)}")
     run = uuid.uuid4().hex
-    staged = {t: stage(MODELS[t](src), f"{staging_dir}/{run}/{t}") for t in chosen}
+    paths = {t: f"{staging_dir}/{run}/{t}" for t in chosen}
+    _run_all(lambda t: stage(MODELS[t](src), paths[t]), chosen, parallelism)
     for t in chosen:
-        replace_contents(spark, f"{database}.{t}", staged[t])
+        replace_contents(spark, f"{database}.{t}", spark.read.parquet(paths[t]))
     remove_folder(f"{staging_dir}/{run}")  # made by this call, now published
     return table_counts(spark, database, chosen)
 
