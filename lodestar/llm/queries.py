@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.config import scratch_path
-from lodestar.llm import decontaminate, mixing, sharding, simhash, token_files
+from lodestar.llm import decontaminate, licenses, mixing, personal_data, quality, sharding, simhash, token_files, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +70,46 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of what patterns find,
+    and all spans with those that context adds."""
+    found = personal_data.find_personal_data(table(spark, folder, "documents"))
+    base = F.filter("spans", lambda s: s["found_by"] == "pattern")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", *map(number_of, personal_data.KINDS), F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans")
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document."""
+    return licenses.find_licenses(table(spark, folder, "documents"))
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """Whether a document is one of the fifth kept back to test classifiers."""
+    return F.crc32(F.col(id_col).cast("string")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    docs = table(spark, folder, "documents")
+    trees = quality.train(docs, table(spark, folder, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality.score(trees)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    docs = table(spark, folder, "documents")
+    machine = toxicity.train(docs, table(spark, folder, "labels").where(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score(machine)("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
