@@ -13,7 +13,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import islice
 
 import numpy as np
@@ -53,8 +55,6 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         plain = [None if self.whole.search(t) else t.split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
         new = set()
         for words in plain:
             new.update(islice(words or (), 1, None))
@@ -62,7 +62,22 @@ class WordEncoder:
         self.known.update(zip(new, self._ids([" " + w for w in new])))
         heads = self._ids([words[0] if words else text for words, text in zip(plain, texts)])
         look_up = self.known.__getitem__
-        return [b"".join([head, *map(look_up, islice(words or (), 1, None))]) for head, words in zip(heads, plain)]
+        ids = [b"".join([head, *map(look_up, islice(words or (), 1, None))]) for head, words in zip(heads, plain)]
+        if len(self.known) > KNOWN_WORDS:  # frequent words come early, so these are the rare ones
+            for word in new:
+                del self.known[word]
+        return ids
+
+
+def worker_encoder(tokenizer_json: str, dtype: np.dtype) -> WordEncoder:
+    """This Python process's encoder.  Spark reuses its Python workers, but each task
+    brings its own copy of this module; ``sys`` outlasts them and keeps the known words."""
+    kept = vars(sys).setdefault("_token_encoders", {})
+    key = (blake2b(tokenizer_json.encode()).digest(), str(dtype))
+    if key not in kept:
+        kept.clear()
+        kept[key] = WordEncoder(tokenizer_json, dtype)
+    return kept[key]
 
 
 def _open(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -157,7 +172,7 @@ def write_tokens(
     dtype = np.dtype("<u2" if largest < 1 << 16 else "<u4")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, out, position = WordEncoder(model, dtype), None, 0
+        encoder, out, position = worker_encoder(model, dtype), None, 0
         name = f"part-{TaskContext.get().partitionId():06d}.arrow"
         end = np.array([end_id], dtype).tobytes()
         for batch in batches:
