@@ -60,11 +60,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 16 shards of about equal bytes."""
-    placed = sharding.hilbert_shards(table(spark, folder, "documents"), 16)
-    return placed.select(
+    docs = table(spark, folder, "documents").withColumn("text_crc32", F.crc32(F.coalesce("text", F.lit(""))))
+    return sharding.hilbert_shards(docs, 16).select(
         "doc_id",
         "size",
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
