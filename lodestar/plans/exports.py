@@ -1,9 +1,9 @@
 """The sales fact as a Parquet folder partitioned by order year and month.
 
 Downstream engines prune by the ``order_year=YYYY/order_month=M`` folders; facts
-without an order date land in the NULL partition.  Each month is spread over a few
-files by hashing the rows, so a very large month is written by several tasks rather
-than one, and a small month does not fragment into one file per task.
+without an order date land in the NULL partition.  Rows are rebalanced by month before
+the write: Spark splits a large month over as many tasks as its size asks for, and
+keeps a small one in one file.
 """
 
 from __future__ import annotations
@@ -27,26 +27,18 @@ def with_month_keys(fact: DataFrame) -> DataFrame:
     )
 
 
-def _spread(df: DataFrame, files_per_month: int) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in star.FACT_COLUMNS]), F.lit(files_per_month))
-    return df.repartition("order_year", "order_month", salt.alias("_file")) if files_per_month > 1 else df.repartition(
-        "order_year", "order_month"
-    )
-
-
-def write_fact_by_month(fact: DataFrame, path: str, files_per_month: int = 8) -> None:
+def write_fact_by_month(fact: DataFrame, path: str) -> None:
     """Write fact rows to ``path`` partitioned by year and month, replacing the folder."""
-    out = _spread(with_month_keys(fact), files_per_month)
-    out.write.mode("overwrite").partitionBy("order_year", "order_month").parquet(path)
+    with_month_keys(fact).hint("rebalance", "order_year", "order_month").write.mode("overwrite").partitionBy("order_year", "order_month").parquet(path)
 
 
 def read_fact_by_month(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMA).parquet(path)
 
 
-def export_fact_by_month(spark: SparkSession, src: Sources, path: str, files_per_month: int = 8) -> DataFrame:
+def export_fact_by_month(spark: SparkSession, src: Sources, path: str) -> DataFrame:
     """Write the sales fact to ``path`` by order month and return the folder read back."""
-    write_fact_by_month(star.fact_sales(src), path, files_per_month)
+    write_fact_by_month(star.fact_sales(src), path)
     return read_fact_by_month(spark, path)
 
 
@@ -55,7 +47,6 @@ def overwrite_changed_months(
     src: Sources,
     changed_lines: DataFrame,
     path: str,
-    files_per_month: int = 8,
 ) -> DataFrame:
     """Rewrite only the month partitions that received new or changed order lines.
 
@@ -85,7 +76,7 @@ def overwrite_changed_months(
         "left_semi",
     )
     (
-        _spread(redo, files_per_month)
+        redo.hint("rebalance", "order_year", "order_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_year", "order_month")

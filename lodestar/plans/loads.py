@@ -2,14 +2,14 @@
 
 Targets are existing tables in a Spark database (``create_star_tables`` creates them
 when missing).  Every job computes its results and writes them completely to a
-staging folder before it touches a target; publishing then replaces each target's
-contents from the staged files, keeping the table definitions.  A failing source or
-model therefore leaves every target as it was.
+staging folder before it touches a target; publishing then points each target at its
+staged files, keeping the table definitions.  A failing source, model or publish
+therefore leaves every target as it was.
 
 ``refresh_star`` records its progress in a small journal beside the staged data.
-When a run stops midway (a lost driver, a killed job), the next run with the same
-staging folder finds the unfinished run, keeps what it had staged, and publishes
-only what is still unpublished, so the warehouse ends as after one clean refresh.
+When a run stops midway (a lost driver, a killed job), a call with the same run id
+keeps what it had staged, and publishes only what is still unpublished, so the
+warehouse ends as after one clean refresh.  Any other call starts afresh.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodestar.plans import star
-from lodestar.sinks.tables import publish_through_staging, replace_contents, stage
-from lodestar.sources.files import list_names, remove_folder, write_bytes
+from lodestar.sinks.tables import publish, replace_contents, stage_contents
+from lodestar.sources.files import list_names, write_bytes
 
 Sources = Mapping[str, DataFrame]
 StepHook = Callable[[str, str], None]
@@ -86,17 +86,16 @@ def refresh_dimensions(
         raise ValueError(f"unknown dimensions {unknown}; choose among {list(star.DIMENSIONS)}")
     run = uuid.uuid4().hex
     paths = {t: f"{staging_dir}/{run}/{t}" for t in chosen}
-    _run_all(lambda t: stage(MODELS[t](src), paths[t]), chosen, parallelism)
+    _run_all(lambda t: stage_contents(spark, f"{database}.{t}", MODELS[t](src), paths[t]), chosen, parallelism)
     for t in chosen:
-        replace_contents(spark, f"{database}.{t}", spark.read.parquet(paths[t]))
-    remove_folder(f"{staging_dir}/{run}")  # made by this call, now published
+        publish(spark, f"{database}.{t}", paths[t])
     return table_counts(spark, database, chosen)
 
 
 def refresh_facts(spark: SparkSession, src: Sources, database: str, staging_dir: str) -> DataFrame:
-    """Empty and reload the sales fact from staged rows; reruns give the same table.
-    Returns the table as read back."""
-    publish_through_staging(spark, f"{database}.{FACT}", star.fact_sales(src), f"{staging_dir}/{uuid.uuid4().hex}")
+    """Reload the sales fact; reruns give the same table, and a failed run keeps the
+    previous rows.  Returns the table as read back."""
+    replace_contents(spark, f"{database}.{FACT}", star.fact_sales(src), f"{staging_dir}/{uuid.uuid4().hex}")
     return spark.table(f"{database}.{FACT}")
 
 
@@ -111,24 +110,16 @@ def _journal(staging_dir: str) -> str:
     return f"{staging_dir}/_journal"
 
 
-def _record(staging_dir: str, run_id: str, event: str, table: str | None) -> None:
+def _record(staging_dir: str, run_id: str, event: str, table: str) -> None:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    write_bytes(f"{_journal(staging_dir)}/{run_id}/{stamp}.{event}.{table or '-'}", b"")
+    write_bytes(f"{_journal(staging_dir)}/{run_id}/{stamp}.{event}.{table}", b"")
 
 
-def _unfinished_run(staging_dir: str) -> tuple[str, set, set] | None:
-    runs = []
-    for run_id in list_names(_journal(staging_dir)):
-        events = sorted(list_names(f"{_journal(staging_dir)}/{run_id}"))
-        if not events or any(e.split(".")[1] == "done" for e in events):
-            continue
-        staged = {e.split(".", 2)[2] for e in events if e.split(".")[1] == "staged"}
-        published = {e.split(".", 2)[2] for e in events if e.split(".")[1] == "published"}
-        runs.append((events[0], run_id, staged, published))
-    if not runs:
-        return None
-    _, run_id, staged, published = max(runs)
-    return run_id, staged, published
+def _progress(staging_dir: str, run_id: str) -> tuple[set[str], set[str]]:
+    """The tables that a run has staged and published so far."""
+    events = [name.split(".", 2)[1:] for name in list_names(f"{_journal(staging_dir)}/{run_id}")]
+    staged, published = ({t for event, t in events if event == kind} for kind in ("staged", "published"))
+    return staged, published
 
 
 def _run_all(step: Callable[[str], None], tables: list[str], parallelism: int) -> None:
@@ -153,33 +144,31 @@ def refresh_star(
     staging_dir: str,
     on_step: StepHook | None = None,
     parallelism: int = 4,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Rebuild the six dimensions and the sales fact.
 
     Order: stage all seven results, publish the six dimensions, then the fact; any
-    failure stops the run before the fact is published.  A rerun after a stop
-    resumes the unfinished run (see the module docstring).  ``on_step(event, table)``
+    failure stops the run before the fact is published.  A scheduler that repeats a
+    stopped run passes the same ``run_id``: what that run finished is not done again
+    (see the module docstring).  ``on_step(event, table)``
     is called after each staged or published table, for progress reporting.
     Up to ``parallelism`` tables are staged, and dimensions published, at the same
     time (concurrent Spark jobs), so small dimensions overlap with the fact.
     Returns (table_name, row_count) of the seven tables after the run.
     """
-    resumed = _unfinished_run(staging_dir)
-    if resumed:
-        run_id, staged_done, published_done = resumed
-    else:
-        run_id, staged_done, published_done = uuid.uuid4().hex, set(), set()
-        _record(staging_dir, run_id, "start", None)
+    run_id = run_id or uuid.uuid4().hex
+    staged_done, published_done = _progress(staging_dir, run_id)
     hook = on_step or (lambda event, table: None)
     paths = {t: f"{staging_dir}/{run_id}/{t}" for t in STAR_TABLES}
 
     def stage_one(t: str) -> None:
-        stage(MODELS[t](src), paths[t])
+        stage_contents(spark, f"{database}.{t}", MODELS[t](src), paths[t])
         _record(staging_dir, run_id, "staged", t)
         hook("staged", t)
 
     def publish_one(t: str) -> None:
-        replace_contents(spark, f"{database}.{t}", spark.read.parquet(paths[t]))
+        publish(spark, f"{database}.{t}", paths[t])
         _record(staging_dir, run_id, "published", t)
         hook("published", t)
 
@@ -188,8 +177,4 @@ def refresh_star(
     _run_all(publish_one, [t for t in star.DIMENSIONS if t not in published_done], parallelism)
     if FACT not in published_done:
         publish_one(FACT)
-    _record(staging_dir, run_id, "done", None)
-    if not resumed:
-        # Every staged table of this run was made by this call and is now published.
-        remove_folder(f"{staging_dir}/{run_id}")
     return table_counts(spark, database, STAR_TABLES)

@@ -3,7 +3,7 @@ current from a watermark, and the customer dimension merged instead of reloaded.
 
 Parquet tables cannot update rows in place, so each merge computes the new contents
 (one full outer join of target and batch on the key, with no window over the target),
-stages them completely, and then replaces the target's contents.
+writes them to a new folder, and then points the target at it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.versions import latest_per_key
 from lodestar.plans import star
 from lodestar.plans.lines import latest_lines
-from lodestar.sinks.tables import publish_through_staging
+from lodestar.sinks.tables import replace_contents
 
 Sources = Mapping[str, DataFrame]
 
@@ -45,7 +45,7 @@ def upsert_table(
 ) -> None:
     """Merge ``batch`` into the keyed ``table`` (see ``merge_newer``) through staging."""
     merged = merge_newer(spark.table(table), batch, key, version)
-    publish_through_staging(spark, table, merged, f"{staging_dir}/{run_name}-{uuid.uuid4().hex[:12]}")
+    replace_contents(spark, table, merged, f"{staging_dir}/{run_name}-{uuid.uuid4().hex[:12]}")
 
 
 # --------------------------------------------------------------------------- fact
@@ -99,10 +99,10 @@ def incremental_fact_upsert(
     if new_mark is None:
         return spark.table(fact_table)
     touched = changed.select(F.col("SalesOrderDetailID").alias("touched_id")).distinct()
-    versions = known.join(touched, F.col("SalesOrderDetailID") == F.col("touched_id"), "left_semi")
-    fresh = line_fact(src, latest_lines(versions))
+    # A touched line's latest version is among the changed rows.
+    fresh = line_fact(src, latest_lines(changed))
     kept = spark.table(fact_table).join(touched, F.col("line_id") == F.col("touched_id"), "left_anti")
-    publish_through_staging(
+    replace_contents(
         spark, fact_table, kept.unionByName(fresh), f"{staging_dir}/{job}-{new_mark:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:12]}"
     )
     spark.createDataFrame([(job, new_mark)], WATERMARK_DDL).write.insertInto(watermark_table)

@@ -228,8 +228,8 @@ def territory_sales_share(src: Sources) -> DataFrame:
         "TerritoryID",
         "continent",
         "revenue",
-        (F.col("revenue").cast("double") / F.sum("revenue").over(cont).cast("double")).alias("continent_share"),
-        (F.col("revenue").cast("double") / F.sum("revenue").over(everything).cast("double")).alias("total_share"),
+        F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(cont).cast("double")).alias("continent_share"),
+        F.try_divide(F.col("revenue").cast("double"), F.sum("revenue").over(everything).cast("double")).alias("total_share"),
     )
 
 

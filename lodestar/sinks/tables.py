@@ -1,8 +1,9 @@
 """Writes into existing warehouse tables.
 
 The target's definition is never changed: rows are cast to the target's column
-types and inserted by column name, or the target's contents are replaced from a
-fully staged copy, so a failing computation never leaves a half-written target.
+types and inserted by column name, or the target is pointed at a new folder that
+already holds its complete new contents.  A job that fails, at any moment, leaves the
+target's rows as they were.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.sources.files import remove_folder
-
 
 def _checked_cast(c: str, target_type) -> F.Column:
     """Cast to the target type; a non-NULL value that does not convert fails the job
@@ -57,23 +56,26 @@ def append_by_name(df: DataFrame, table: str) -> None:
     conform_to_table(df, spark.table(table).schema).write.insertInto(table, overwrite=False)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` completely to ``path`` (Parquet) and return the staged copy."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def stage_contents(spark: SparkSession, table: str, df: DataFrame, folder: str) -> None:
+    """Write ``df`` to ``folder`` in the form of ``table``'s columns."""
+    conform_to_table(df, spark.table(table).schema).write.mode("overwrite").parquet(folder)
+
 
+def publish(spark: SparkSession, table: str, folder: str) -> None:
+    """Make the contents that ``stage_contents`` wrote to ``folder`` those of ``table``.
 
-def replace_contents(spark: SparkSession, table: str, staged: DataFrame) -> None:
-    """Replace ``table``'s rows with ``staged`` (already fully written), keeping the
-    table definition.  The publish is a plain copy of staged files."""
-    conform_to_table(staged, spark.table(table).schema).write.insertInto(table, overwrite=True)
+    The unpartitioned table is pointed at the folder, which it reads from then on: one
+    change in the catalog, and no file is copied.  The folder it had before stays, for
+    running readers and for going back; whoever keeps the warehouse may remove it later.
+    """
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
 
 
-def publish_through_staging(spark: SparkSession, table: str, df: DataFrame, staging_path: str) -> None:
-    """Stage ``df`` completely at ``staging_path`` (a new folder for this call), replace
-    ``table``'s contents from it, then delete the staged copy, which this call made."""
-    replace_contents(spark, table, stage(df, staging_path))
-    remove_folder(staging_path)
+def replace_contents(spark: SparkSession, table: str, df: DataFrame, folder: str) -> None:
+    """Replace ``table``'s rows by ``df``, written to ``folder`` (a new one for this call)."""
+    stage_contents(spark, table, df, folder)
+    publish(spark, table, folder)
 
 
 def truncate_tables(spark: SparkSession, tables: Iterable[str]) -> None:

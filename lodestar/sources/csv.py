@@ -4,6 +4,9 @@ Text survives exactly: leading, trailing and doubled spaces are kept, an empty
 quoted field is the empty string and ``\\N`` is NULL, quotes inside a quoted field
 are doubled.  A field that does not parse as its column's type becomes NULL;
 ``read_csv_checked`` additionally reports such rows with their raw line and file.
+
+A quoted field may hold line breaks, so a file is read by one task.  For large files
+known to have none, ``line_breaks=False`` lets several tasks share a file.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ CSV_OPTIONS = {
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "false",
+    "multiLine": "true",
 }
 
 
@@ -31,9 +34,9 @@ def _schema(spark: SparkSession, schema: str | StructType) -> StructType:
     return schema if isinstance(schema, StructType) else spark.createDataFrame([], schema).schema
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | StructType, line_breaks: bool = True) -> DataFrame:
     """Read headerless CSV files under ``path`` with ``schema``."""
-    return spark.read.options(**CSV_OPTIONS).schema(_schema(spark, schema)).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", line_breaks).schema(_schema(spark, schema)).csv(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -46,7 +49,7 @@ RAW_COLUMN = "_raw_line"
 
 
 def read_csv_checked(
-    spark: SparkSession, path: str, schema: str | StructType, staging_dir: str
+    spark: SparkSession, path: str, schema: str | StructType, staging_dir: str, line_breaks: bool = True
 ) -> tuple[DataFrame, DataFrame]:
     """(good rows, rejected rows) of the CSV files under ``path``.
 
@@ -59,6 +62,7 @@ def read_csv_checked(
     with_raw = StructType(base.fields + [StructField(RAW_COLUMN, StringType())])
     parsed = (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", line_breaks)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", RAW_COLUMN)
         .schema(with_raw)

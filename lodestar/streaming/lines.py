@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.plans import star
 from lodestar.plans.merges import merge_newer
-from lodestar.sinks.tables import publish_through_staging
+from lodestar.sinks.tables import replace_contents
+from lodestar.sources.files import remove_folder
 from lodestar.sources.tables import SOURCE_SCHEMAS
 
 Sources = Mapping[str, DataFrame]
@@ -42,16 +43,32 @@ def start_append(stream: DataFrame, path: str, checkpoint: str, available_now: b
     return writer.start(path)
 
 
+class _Versions:
+    """Publishes new contents of one table, batch after batch, and removes the folders
+    that it made itself once two newer ones are published."""
+
+    def __init__(self, table: str, staging_dir: str) -> None:
+        self.table, self.staging_dir, self.made = table, staging_dir, []
+
+    def publish(self, df: DataFrame, batch_id: int) -> None:
+        folder = f"{self.staging_dir}/{self.table.split('.')[-1]}-{batch_id}-{uuid.uuid4().hex[:12]}"
+        replace_contents(df.sparkSession, self.table, df, folder)
+        self.made.append(folder)
+        if len(self.made) > 2:
+            remove_folder(self.made.pop(0))
+
+
 def start_latest_lines(
     lines: DataFrame, table: str, staging_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep ``table`` (one row per SalesOrderDetailID) at the latest version of every
     line seen; an older version arriving later never replaces a newer one."""
+    versions = _Versions(table, staging_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merged = merge_newer(spark.table(table), batch, "SalesOrderDetailID", "ModifiedDate")
-        publish_through_staging(spark, table, merged, f"{staging_dir}/lines-{batch_id}-{uuid.uuid4().hex[:12]}")
+        versions.publish(merged, batch_id)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -81,21 +98,23 @@ def start_daily_sales(
     """Keep ``daily_table`` (order_day, lines, quantity, revenue) current.
 
     Each micro-batch first merges into the current-lines table, then recomputes only
-    the days of the orders it touched, from the current lines of those days.
+    the days of the orders it touched, from the current lines of those days.  If a
+    correction moves a line to another order, the old order's day is touched as well.
     """
+    line_versions, day_versions = _Versions(lines_table, staging_dir), _Versions(daily_table, staging_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merged = merge_newer(spark.table(lines_table), batch, "SalesOrderDetailID", "ModifiedDate")
-        publish_through_staging(spark, lines_table, merged, f"{staging_dir}/lines-{batch_id}-{uuid.uuid4().hex[:12]}")
+        before = spark.table(lines_table)
+        orders = before.join(batch.select("SalesOrderDetailID").distinct(), "SalesOrderDetailID", "left_semi").select("SalesOrderID")
+        orders = orders.union(batch.select("SalesOrderID")).distinct().checkpoint()  # before the lines change
+        line_versions.publish(merge_newer(before, batch, "SalesOrderDetailID", "ModifiedDate"), batch_id)
         h = headers.select(F.col("SalesOrderID").alias("h_order"), F.to_date("OrderDate").alias("t_day"))
-        touched = batch.select("SalesOrderID").distinct().join(h, F.col("SalesOrderID") == F.col("h_order")).select("t_day").distinct()
+        touched = orders.join(h, F.col("SalesOrderID") == F.col("h_order")).select("t_day").distinct()
         current = spark.table(lines_table)
         fresh = daily_sales(current, headers).join(touched, F.col("order_day") == F.col("t_day"), "left_semi")
         kept = spark.table(daily_table).join(touched, F.col("order_day") == F.col("t_day"), "left_anti")
-        publish_through_staging(
-            spark, daily_table, kept.unionByName(fresh), f"{staging_dir}/daily-{batch_id}-{uuid.uuid4().hex[:12]}"
-        )
+        day_versions.publish(kept.unionByName(fresh), batch_id)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

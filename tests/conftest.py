@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from lodestar.sources.tables import SOURCE_TABLES
+from lodestar.plans import star
+from lodestar.sources.tables import SOURCE_TABLES, read_sources
 
 
 def data_root() -> str:
@@ -48,6 +49,15 @@ def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
 
 
+def duck_with_star(spark: SparkSession, folder: str) -> duckdb.DuckDBPyConnection:
+    """``duck_over`` with the fact and the dimensions that reports read.  These models
+    have their own tests, on rows worked out by hand."""
+    con, src = duck_over(folder), read_sources(spark, folder)
+    for name, model in {**star.DIMENSION_MODELS, "fact_sales": star.fact_sales}.items():
+        con.register(name, model(src).toArrow())
+    return con
+
+
 def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

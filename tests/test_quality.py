@@ -11,7 +11,7 @@ from lodestar import jobs
 from lodestar.plans import quality
 from lodestar.plans.sql import reference_sql
 from tests.compare import assert_same_rows
-from tests.conftest import duck_over
+from tests.conftest import duck_with_star
 
 AUDITS = [
     "orphan_key_report",
@@ -27,13 +27,13 @@ AUDITS = [
 @pytest.mark.parametrize("name", AUDITS)
 def test_audit_matches_reference_sql(spark, sf_dir, name):
     df = getattr(jobs, name)(spark, sf_dir)
-    assert_same_rows(df, duck_over(sf_dir), reference_sql(name))
+    assert_same_rows(df, duck_with_star(spark, sf_dir), reference_sql(name))
 
 
 @pytest.mark.parametrize("name", ["quarantine_order_lines", "null_profile", "orphan_key_report", "star_key_coverage"])
 def test_audit_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
-    assert_same_rows(df, duck_over(odd_dir), reference_sql(name))
+    assert_same_rows(df, duck_with_star(spark, odd_dir), reference_sql(name))
 
 
 def test_quarantine_keeps_every_row_once(spark, odd_dir):

@@ -7,7 +7,7 @@ import pytest
 from lodestar import jobs
 from lodestar.plans.sql import reference_sql
 from tests.compare import assert_same_rows
-from tests.conftest import duck_over
+from tests.conftest import duck_with_star
 
 REPORTS = [
     "dedupe_order_lines",
@@ -38,10 +38,10 @@ REPORTS = [
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_reference_sql(spark, sf_dir, name):
     df = getattr(jobs, name)(spark, sf_dir)
-    assert_same_rows(df, duck_over(sf_dir), reference_sql(name))
+    assert_same_rows(df, duck_with_star(spark, sf_dir), reference_sql(name))
 
 
 @pytest.mark.parametrize("name", ["latest_order_lines", "customer_repeat_gap", "customer_rfm_segments", "product_basket_pairs"])
 def test_report_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
-    assert_same_rows(df, duck_over(odd_dir), reference_sql(name))
+    assert_same_rows(df, duck_with_star(spark, odd_dir), reference_sql(name))
