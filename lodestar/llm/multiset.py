@@ -56,7 +56,6 @@ def _likeness(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(text * LIKENESS_LANES + lane, sign, shape[0] * shape[1]).astype(np.int64).reshape(shape)
 
 
-@F.arrow_udf("binary")
 def _fingerprint(texts: pa.Array) -> pa.Array:
     out = []
     data, offsets = utf8(texts)
@@ -73,7 +72,7 @@ def fingerprint(text: str | Column) -> Column:
     Texts of the same paragraphs have equal fingerprints, whatever their order.
     Blank lines don't count; NULL, empty and blank texts have all lanes 0.
     """
-    return _fingerprint(text)
+    return F.arrow_udf(_fingerprint, "binary")(text)
 
 
 def _combined(sign: int) -> Column:
@@ -101,7 +100,6 @@ def without_paragraphs(fingerprints: str | Column, removed: str | Column) -> Col
     return _combined(-1)(fingerprints, removed)
 
 
-@F.arrow_udf("double")
 def _likeness_of(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(left.to_pylist(), right.to_pylist()):
@@ -114,4 +112,4 @@ def _likeness_of(left: pa.Array, right: pa.Array) -> pa.Array:
 def likeness(a: str | Column, b: str | Column) -> Column:
     """How alike two documents are by their fingerprints: about the share of word pairs
     that they have in common, from 0 to 1 (equal fingerprints)."""
-    return _likeness_of(a, b)
+    return F.arrow_udf(_likeness_of, "double")(a, b)

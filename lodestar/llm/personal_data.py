@@ -104,7 +104,6 @@ def _nodes(text: str) -> list[dict]:
     return rows
 
 
-@F.arrow_udf(NODES_TYPE)
 def _find_nodes(texts: pa.Array) -> pa.Array:
     some = pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False).to_pylist()
     return pa.array([_nodes(t.as_py()) if x else [] for t, x in zip(texts, some)], pa.list_(NODE))
@@ -157,7 +156,7 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     NULL and empty texts have none.  Rows are treated one by one, so repeated ids and
     rows stay as they are; other columns are ignored.
     """
-    rows = with_row_key(docs, id_col, text_col).select(ID_KEY, TEXT_KEY, _find_nodes(text_col).alias("nodes")).checkpoint()
+    rows = with_row_key(docs, id_col, text_col).select(ID_KEY, TEXT_KEY, F.arrow_udf(_find_nodes, NODES_TYPE)(text_col).alias("nodes")).checkpoint()
     each = rows.select(F.explode("nodes").alias("n")).groupBy("n.shape", "n.kind").agg(F.count("*").alias("n"))
     counts: dict[str, list[float]] = {}
     for r in each.collect():  # a few dozen shapes
