@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import estimates, lines, models, people, quality, reports, star
+from lodestar.plans import cube, estimates, lines, models, people, quality, reports, star
 from lodestar.sources.tables import read_sources
 
 
@@ -211,3 +211,7 @@ def customer_segments_clustering(spark: SparkSession, source_dir: str) -> DataFr
 
 def star_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.star_key_coverage(read_sources(spark, source_dir))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cube.sales_cube(read_sources(spark, source_dir))

@@ -4,7 +4,8 @@ Targets are existing tables in a Spark database (``create_star_tables`` creates
 when missing).  Every job computes its results and writes them completely to a
 staging folder before it touches a target; publishing then points each target at its
 staged files, keeping the table definitions.  A failing source, model or publish
-therefore leaves every target as it was.
+therefore leaves every target as it was.  So do sources whose columns differ from
+their declared schemas: the load stops before it stages anything.
 
 ``refresh_star`` records its progress in a small journal beside the staged data.
 When a run stops midway (a lost driver, a killed job), a call with the same run id
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodestar.plans import star
+from lodestar.plans.quality import assert_source_schemas
 from lodestar.sinks.tables import publish, replace_contents, stage_contents
 from lodestar.sources.files import list_names, write_bytes
 
@@ -84,6 +86,7 @@ def refresh_dimensions(
     unknown = sorted(set(chosen) - set(star.DIMENSIONS))
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}; choose among {list(star.DIMENSIONS)}")
+    assert_source_schemas(spark, src)
     run = uuid.uuid4().hex
     paths = {t: f"{staging_dir}/{run}/{t}" for t in chosen}
     _run_all(lambda t: stage_contents(spark, f"{database}.{t}", MODELS[t](src), paths[t]), chosen, parallelism)
@@ -95,6 +98,7 @@ def refresh_dimensions(
 def refresh_facts(spark: SparkSession, src: Sources, database: str, staging_dir: str) -> DataFrame:
     """Reload the sales fact; reruns give the same table, and a failed run keeps the
     previous rows.  Returns the table as read back."""
+    assert_source_schemas(spark, src)
     replace_contents(spark, f"{database}.{FACT}", star.fact_sales(src), f"{staging_dir}/{uuid.uuid4().hex}")
     return spark.table(f"{database}.{FACT}")
 
@@ -157,6 +161,7 @@ def refresh_star(
     time (concurrent Spark jobs), so small dimensions overlap with the fact.
     Returns (table_name, row_count) of the seven tables after the run.
     """
+    assert_source_schemas(spark, src)
     run_id = run_id or uuid.uuid4().hex
     staged_done, published_done = _progress(staging_dir, run_id)
     hook = on_step or (lambda event, table: None)

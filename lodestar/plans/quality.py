@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lodestar.functions.text import year_month
 from lodestar.operators.joins import left_lookup
 from lodestar.plans import star
-from lodestar.sources.tables import SOURCE_SCHEMAS, SOURCE_TABLES
+from lodestar.sinks.tables import conform_to_table, publish
+from lodestar.sources.tables import SOURCE_SCHEMAS, SOURCE_TABLES, SourceTables, read_sources
 
 Sources = Mapping[str, DataFrame]
 MONEY = "decimal(38,6)"
@@ -187,20 +189,25 @@ def source_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     Only file footers are read.  The result has one row per column of either schema
     with status 'ok', 'missing', 'extra' or 'type_mismatch'.
     """
+    return spark.createDataFrame(_source_differences(spark, read_sources(spark, folder)), SCHEMA_CHECK_SCHEMA)
+
+
+def _source_differences(spark: SparkSession, src: Sources) -> list[tuple]:
+    """One row per column, as in ``source_schema_check``.  Extracts are read with their
+    declared schema, which hides what the files hold, so the files are asked."""
     rows = []
     for table in SOURCE_TABLES:
-        expected = _ddl_schema(spark, SOURCE_SCHEMAS[table])
-        found = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
-        rows += [(table, *r) for r in schema_differences(expected, found)]
-    return spark.createDataFrame(rows, SCHEMA_CHECK_SCHEMA)
+        found = src.found_schema(table) if isinstance(src, SourceTables) else src[table].schema
+        rows += [(table, *r) for r in schema_differences(_ddl_schema(spark, SOURCE_SCHEMAS[table]), found)]
+    return rows
 
 
-def assert_source_schemas(spark: SparkSession, folder: str) -> None:
-    """Stop a load before it starts when any extract deviates from its schema."""
-    bad = [r for r in source_schema_check(spark, folder).collect() if r["status"] != "ok"]
+def assert_source_schemas(spark: SparkSession, src: Sources) -> None:
+    """Stop a load before it starts when any source deviates from its schema."""
+    bad = [r for r in _source_differences(spark, src) if r[-1] != "ok"]
     if bad:
-        detail = "; ".join(f"{r['table_name']}.{r['column_name']}: {r['status']}" for r in bad)
-        raise ValueError(f"source extracts do not match their declared schemas: {detail}")
+        detail = "; ".join(f"{table}.{column}: {status}" for table, column, _, _, status in bad)
+        raise ValueError(f"sources do not match their declared schemas: {detail}")
 
 
 def _ddl_schema(spark: SparkSession, ddl: str) -> StructType:
@@ -309,12 +316,28 @@ def quarantine_order_lines(src: Sources) -> DataFrame:
     return expanded.select(*LINE_COLUMNS, reason.alias("reason"))
 
 
-def route_quarantine(checked: DataFrame, clean_table: str, quarantine_table: str) -> None:
-    """Append rows with NULL reason to ``clean_table`` and the rest, with their reason,
-    to ``quarantine_table``.  The checked rows are written to the quarantine table in
-    one pass and the clean ones in another; every row lands in exactly one."""
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("append").saveAsTable(clean_table)
-    checked.where(F.col("reason").isNotNull()).write.mode("append").saveAsTable(quarantine_table)
+QUARANTINE_DDL = (
+    "SalesOrderID BIGINT, SalesOrderDetailID BIGINT, CarrierTrackingNumber STRING, OrderQty INT, ProductID BIGINT, "
+    "SpecialOfferID BIGINT, UnitPrice DECIMAL(19,4), UnitPriceDiscount DECIMAL(19,4), LineTotal DECIMAL(38,6), "
+    "ModifiedDate TIMESTAMP_NTZ, reason STRING"
+)
+
+
+def route_quarantine(spark: SparkSession, checked: DataFrame, clean_table: str, quarantine_table: str, staging_dir: str) -> None:
+    """Make the rows of ``checked`` without a reason the contents of ``clean_table``, and
+    the others, with their reason, those of ``quarantine_table``.
+
+    The checks run once: one write splits the rows into two folders, and each table is
+    then pointed at its own.  Missing tables are created.
+    """
+    clean_ddl = QUARANTINE_DDL.removesuffix(", reason STRING")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {clean_table} ({clean_ddl}) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quarantine_table} ({QUARANTINE_DDL}) USING parquet")
+    folder = f"{staging_dir}/{uuid.uuid4().hex}"
+    rows = conform_to_table(checked, spark.table(quarantine_table).schema)
+    rows.withColumn("clean", F.col("reason").isNull()).write.partitionBy("clean").parquet(folder)
+    publish(spark, quarantine_table, f"{folder}/clean=false")
+    publish(spark, clean_table, f"{folder}/clean=true")
 
 
 # --------------------------------------------------------------------------- star coverage

@@ -58,11 +58,17 @@ def _full_name(first: str, middle: str, last: str) -> F.Column:
 
 
 def _persons(src: Sources) -> DataFrame:
-    return src["person"].select(
+    return person_names(src["person"])
+
+
+def person_names(people: DataFrame, *carry: str) -> DataFrame:
+    """Ids and names of persons under names of their own, ready to join."""
+    return people.select(
         F.col("BusinessEntityID").alias("p_id"),
         F.col("FirstName").alias("p_first"),
         F.col("MiddleName").alias("p_middle"),
         F.col("LastName").alias("p_last"),
+        *carry,
     )
 
 
@@ -72,8 +78,14 @@ def dim_customer(src: Sources) -> DataFrame:
     Unknown text defaults to '' and an unknown person id to 0; a dangling person id
     is kept as is, and its label becomes ``' -   '``.
     """
+    return customer_rows(src, _persons(src))
+
+
+def customer_rows(src: Sources, persons: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The customer dimension's columns with the given rows of persons (``person_names``),
+    of which a person may have several.  ``carry`` names columns of theirs to pass on."""
     customers = src["sales_customer"].select("CustomerID", "PersonID")
-    joined = left_lookup(customers, _persons(src), "PersonID", "p_id")
+    joined = left_lookup(customers, persons, "PersonID", "p_id")
     full = _full_name("p_first", "p_middle", "p_last")
     return joined.select(
         F.col("CustomerID").alias("customer_id"),
@@ -83,6 +95,7 @@ def dim_customer(src: Sources) -> DataFrame:
         null_default(_clean("p_last"), "").alias("lastname"),
         full.alias("full_name"),
         id_label("p_id", full).alias("person_description"),
+        *carry,
     )
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Declared schema of each source extract (column names and Spark SQL types).
 SOURCE_SCHEMAS: dict[str, str] = {
@@ -46,12 +47,19 @@ SOURCE_SCHEMAS: dict[str, str] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
+# Earlier versions of source rows.  Only histories read them, so a load doesn't need them.
+ARCHIVE_SCHEMAS: dict[str, str] = {
+    "person_archive": "BusinessEntityID BIGINT, FirstName STRING, MiddleName STRING, LastName STRING, "
+    "ModifiedDate TIMESTAMP_NTZ"
+}
+
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one extract ``<folder>/<name>.parquet`` with its declared schema."""
-    if name not in SOURCE_SCHEMAS:
-        raise KeyError(f"unknown source table {name!r}; known: {', '.join(SOURCE_TABLES)}")
-    return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    schemas = SOURCE_SCHEMAS | ARCHIVE_SCHEMAS
+    if name not in schemas:
+        raise KeyError(f"unknown source table {name!r}; known: {', '.join(schemas)}")
+    return spark.read.schema(schemas[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class SourceTables(Mapping[str, DataFrame]):
@@ -75,6 +83,10 @@ class SourceTables(Mapping[str, DataFrame]):
             self._frames[name] = read_source(self._spark, self._folder, name)
         return self._frames[name]
 
+    def found_schema(self, name: str) -> StructType:
+        """The columns that the files of an extract really hold."""
+        return self._spark.read.parquet(f"{self._folder.rstrip('/')}/{name}.parquet").schema
+
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCE_TABLES)
 

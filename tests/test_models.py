@@ -81,17 +81,27 @@ def test_anomalies_flag_made_up_lines(spark):
         (2001, 9002, 500, 2, Decimal("100.0000"), Decimal("0.0000"), Decimal("200.000000"), ts),
         (2002, 9003, 500, 2, Decimal("10.0000"), Decimal("0.9000"), Decimal("2.000000"), ts),
     ]
+    # Two products sold once or twice, whose lines are judged by their subcategory's and by all lines.
+    few = [
+        (1000, 8001, 501, 2, Decimal("40.0000"), Decimal("0.0000"), Decimal("80.000000"), ts),
+        (1001, 9004, 501, 300, Decimal("40.0000"), Decimal("0.0000"), Decimal("12000.000000"), ts),
+        (1002, 9005, 502, 2, Decimal("7.0000"), Decimal("0.0000"), Decimal("14.000000"), ts),
+    ]
     detail = spark.createDataFrame(
-        [(o, d, p, q, u, disc, t, m, None, 1) for o, d, p, q, u, disc, t, m in normal + odd],
+        [(o, d, p, q, u, disc, t, m, None, 1) for o, d, p, q, u, disc, t, m in normal + odd + few],
         "SalesOrderID BIGINT, SalesOrderDetailID BIGINT, ProductID BIGINT, OrderQty INT, UnitPrice DECIMAL(19,4), "
         "UnitPriceDiscount DECIMAL(19,4), LineTotal DECIMAL(38,6), ModifiedDate TIMESTAMP_NTZ, "
         "CarrierTrackingNumber STRING, SpecialOfferID BIGINT",
     )
     header = spark.createDataFrame([(o, False) for o in range(1000, 2003)], "SalesOrderID BIGINT, OnlineOrderFlag BOOLEAN")
-    product = spark.createDataFrame([(500, Decimal("10.0000"))], "ProductID BIGINT, ListPrice DECIMAL(19,4)")
+    product = spark.createDataFrame(
+        [(500, Decimal("10.0000"), 1), (501, Decimal("40.0000"), 1), (502, Decimal("5.0000"), 2)],
+        "ProductID BIGINT, ListPrice DECIMAL(19,4), ProductSubcategoryID BIGINT",
+    )
     src = {"order_detail": detail, "order_header": header, "product": product}
     flagged = {r["SalesOrderDetailID"]: set(r["reasons"]) for r in models.order_line_anomalies(src).collect()}
-    assert set(flagged) == {9001, 9002, 9003}
+    assert set(flagged) == {9001, 9002, 9003, 9004, 9005}
+    assert flagged[9004] == {"quantity"} and flagged[9005] == {"price"}
     assert "quantity" in flagged[9001] and "price" in flagged[9002] and "discount" in flagged[9003]
 
 

@@ -8,8 +8,9 @@ import tempfile
 import pytest
 
 from lodestar import jobs
-from lodestar.plans import quality
+from lodestar.plans import loads, quality
 from lodestar.plans.sql import reference_sql
+from lodestar.sources.tables import read_sources
 from tests.compare import assert_same_rows
 from tests.conftest import duck_with_star
 
@@ -46,7 +47,7 @@ def test_quarantine_keeps_every_row_once(spark, odd_dir):
 def test_schema_check_passes_on_extracts(spark, sf_dir):
     rows = jobs.source_schema_check(spark, sf_dir).collect()
     assert rows and all(r["status"] == "ok" for r in rows)
-    quality.assert_source_schemas(spark, sf_dir)
+    quality.assert_source_schemas(spark, read_sources(spark, sf_dir))
 
 
 def test_schema_check_reports_drift(spark, small_dir):
@@ -68,4 +69,17 @@ def test_schema_check_reports_drift(spark, small_dir):
     assert rows[("work_shift", "Extra")] == (None, "int", "extra")
     assert rows[("work_shift", "Name")][2] == "ok"
     with pytest.raises(ValueError, match="work_shift.ShiftID"):
-        quality.assert_source_schemas(spark, folder)
+        loads.refresh_star(spark, read_sources(spark, folder), "never_reached", folder)
+
+
+def test_quarantine_routes_rows_to_two_tables(spark, odd_dir, tmp_path):
+    spark.sql(f"CREATE DATABASE routed LOCATION '{tmp_path}/db'")
+    checked = jobs.quarantine_order_lines(spark, odd_dir)
+    everything = checked.count()
+    for rows in (checked, checked.where("reason IS NULL")):  # the second run has nothing to quarantine
+        quality.route_quarantine(spark, rows, "routed.clean", "routed.refused", f"{tmp_path}/staging")
+        clean, refused = spark.table("routed.clean"), spark.table("routed.refused")
+        assert clean.columns == checked.columns[:-1]
+        assert clean.exceptAll(checked.where("reason IS NULL").drop("reason")).isEmpty()
+        assert refused.where("reason IS NULL").isEmpty()
+        assert clean.count() + refused.count() == (everything if rows is checked else clean.count())
