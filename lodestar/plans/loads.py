@@ -25,6 +25,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodestar.plans import star
 from lodestar.plans.quality import assert_source_schemas
+from lodestar.sinks.jdbc import replace_at_once
 from lodestar.sinks.tables import publish, replace_contents, stage_contents
 from lodestar.sources.files import list_names, write_bytes
 
@@ -103,6 +104,19 @@ def refresh_facts(spark: SparkSession, src: Sources, database: str, staging_dir:
     return spark.table(f"{database}.{FACT}")
 
 
+def load_star_to_database(
+    spark: SparkSession, src: Sources, url: str, options: Mapping[str, str] | None = None, staging_suffix: str = "_staging"
+) -> None:
+    """Replace the rows of the star's seven tables in a relational database.
+
+    Each table needs a staging table of the same definition, named with the suffix.  Tables
+    change one by one, each at once, and the fact last: a failure stops the load before it.
+    """
+    assert_source_schemas(spark, src)
+    for t in (*star.DIMENSIONS, FACT):
+        replace_at_once(MODELS[t](src), url, t, f"{t}{staging_suffix}", options)
+
+
 # --------------------------------------------------------------------------- journal
 #
 # The journal is a folder of empty marker files, one per event, named
