@@ -7,211 +7,74 @@ take source DataFrames and can run over any other source as well.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lodestar.plans import cube, estimates, lines, models, people, quality, reports, star
 from lodestar.sources.tables import read_sources
 
-
-def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.dim_customer(read_sources(spark, source_dir))
-
-
-def dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.dim_employee(read_sources(spark, source_dir))
-
-
-def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.dim_product(read_sources(spark, source_dir))
-
-
-def dim_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.dim_department(read_sources(spark, source_dir))
-
-
-def dim_shift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.dim_shift(read_sources(spark, source_dir))
-
-
-def dim_territory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.dim_territory(read_sources(spark, source_dir))
-
-
-def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.fact_sales(read_sources(spark, source_dir))
-
-
-def fact_sales_dated_department(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.fact_sales_dated_department(read_sources(spark, source_dir))
-
-
-def sales_wide(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.sales_wide(read_sources(spark, source_dir))
-
-
-def dedupe_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lines.dedupe_order_lines(read_sources(spark, source_dir))
-
-
-def latest_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lines.latest_order_lines(read_sources(spark, source_dir))
-
-
-def product_basket_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_basket_pairs(read_sources(spark, source_dir))
-
-
-def customer_repeat_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_repeat_gap(read_sources(spark, source_dir))
-
-
-def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_lifetime_value(read_sources(spark, source_dir))
-
-
-def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_rfm_segments(read_sources(spark, source_dir))
-
-
-def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_cohort_retention(read_sources(spark, source_dir))
-
-
-def customers_without_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customers_without_orders(read_sources(spark, source_dir))
-
-
-def products_never_sold(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.products_never_sold(read_sources(spark, source_dir))
-
-
-def territory_sales_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.territory_sales_share(read_sources(spark, source_dir))
-
-
-def discount_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.discount_impact(read_sources(spark, source_dir))
-
-
-def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.product_price_history(read_sources(spark, source_dir))
-
-
-def order_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.order_size_distribution(read_sources(spark, source_dir))
-
-
-def salesperson_quota_attainment(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.salesperson_quota_attainment(read_sources(spark, source_dir))
-
-
-def late_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.late_line_report(read_sources(spark, source_dir))
-
-
-def sales_by_territory_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_territory_month(read_sources(spark, source_dir))
-
-
-def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_category(read_sources(spark, source_dir))
-
-
-def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_products_by_revenue(read_sources(spark, source_dir))
-
-
-def salesperson_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.salesperson_performance(read_sources(spark, source_dir))
-
-
-def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_revenue_running_total(read_sources(spark, source_dir))
-
-
-def yoy_growth_by_territory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.yoy_growth_by_territory(read_sources(spark, source_dir))
-
-
-def department_shift_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.department_shift_sales(read_sources(spark, source_dir))
-
-
-def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.orphan_key_report(read_sources(spark, source_dir))
-
-
-def header_line_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.header_line_consistency(read_sources(spark, source_dir))
-
-
-def fact_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.fact_fanout_audit(read_sources(spark, source_dir))
-
-
-def reconcile_line_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.reconcile_line_totals(read_sources(spark, source_dir))
-
-
-def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.null_profile(read_sources(spark, source_dir))
-
-
-def quarantine_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quarantine_order_lines(read_sources(spark, source_dir))
-
-
-def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.approx_distinct_customers_by_month(read_sources(spark, source_dir))
-
-
-def approx_line_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.approx_line_total_quantiles(read_sources(spark, source_dir))
-
-
-def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.approx_top_products(read_sources(spark, source_dir))
-
-
-def stratified_line_sample(spark: SparkSession, source_dir: str) -> DataFrame:
-    return estimates.stratified_line_sample(read_sources(spark, source_dir))
-
-
-def employee_reporting_levels(spark: SparkSession, source_dir: str) -> DataFrame:
-    return people.employee_reporting_levels(read_sources(spark, source_dir))
-
-
-def manager_rollup_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return people.manager_rollup_sales(read_sources(spark, source_dir))
-
-
-def person_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    return people.person_duplicate_groups(read_sources(spark, source_dir))
-
-
-def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.source_schema_check(spark, source_dir)
-
-
-def demand_forecast_product_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.demand_forecast_product_month(read_sources(spark, source_dir))
-
-
-def customer_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.customer_churn_model(read_sources(spark, source_dir))
-
-
-def order_line_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.order_line_anomalies(read_sources(spark, source_dir))
-
-
-def customer_segments_clustering(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.customer_segments_clustering(read_sources(spark, source_dir))
-
-
-def star_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.star_key_coverage(read_sources(spark, source_dir))
-
-
-def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cube.sales_cube(read_sources(spark, source_dir))
+Job = Callable[[SparkSession, str], DataFrame]
+
+
+def _over_extracts(model: Callable[[Mapping[str, DataFrame]], DataFrame]) -> Job:
+    """``model`` as a job that reads its sources from a folder."""
+
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return model(read_sources(spark, source_dir))
+
+    job.__name__, job.__doc__ = model.__name__, model.__doc__
+    return job
+
+
+dim_customer = _over_extracts(star.dim_customer)
+dim_employee = _over_extracts(star.dim_employee)
+dim_product = _over_extracts(star.dim_product)
+dim_department = _over_extracts(star.dim_department)
+dim_shift = _over_extracts(star.dim_shift)
+dim_territory = _over_extracts(star.dim_territory)
+fact_sales = _over_extracts(star.fact_sales)
+fact_sales_dated_department = _over_extracts(star.fact_sales_dated_department)
+sales_wide = _over_extracts(star.sales_wide)
+dedupe_order_lines = _over_extracts(lines.dedupe_order_lines)
+latest_order_lines = _over_extracts(lines.latest_order_lines)
+product_basket_pairs = _over_extracts(reports.product_basket_pairs)
+customer_repeat_gap = _over_extracts(reports.customer_repeat_gap)
+customer_lifetime_value = _over_extracts(reports.customer_lifetime_value)
+customer_rfm_segments = _over_extracts(reports.customer_rfm_segments)
+customer_cohort_retention = _over_extracts(reports.customer_cohort_retention)
+customers_without_orders = _over_extracts(reports.customers_without_orders)
+products_never_sold = _over_extracts(reports.products_never_sold)
+territory_sales_share = _over_extracts(reports.territory_sales_share)
+discount_impact = _over_extracts(reports.discount_impact)
+product_price_history = _over_extracts(reports.product_price_history)
+order_size_distribution = _over_extracts(reports.order_size_distribution)
+salesperson_quota_attainment = _over_extracts(reports.salesperson_quota_attainment)
+late_line_report = _over_extracts(reports.late_line_report)
+sales_by_territory_month = _over_extracts(reports.sales_by_territory_month)
+sales_by_category = _over_extracts(reports.sales_by_category)
+top_products_by_revenue = _over_extracts(reports.top_products_by_revenue)
+salesperson_performance = _over_extracts(reports.salesperson_performance)
+monthly_revenue_running_total = _over_extracts(reports.monthly_revenue_running_total)
+yoy_growth_by_territory = _over_extracts(reports.yoy_growth_by_territory)
+department_shift_sales = _over_extracts(reports.department_shift_sales)
+orphan_key_report = _over_extracts(quality.orphan_key_report)
+header_line_consistency = _over_extracts(quality.header_line_consistency)
+fact_fanout_audit = _over_extracts(quality.fact_fanout_audit)
+reconcile_line_totals = _over_extracts(quality.reconcile_line_totals)
+null_profile = _over_extracts(quality.null_profile)
+quarantine_order_lines = _over_extracts(quality.quarantine_order_lines)
+approx_distinct_customers_by_month = _over_extracts(estimates.approx_distinct_customers_by_month)
+approx_line_total_quantiles = _over_extracts(estimates.approx_line_total_quantiles)
+approx_top_products = _over_extracts(estimates.approx_top_products)
+stratified_line_sample = _over_extracts(estimates.stratified_line_sample)
+employee_reporting_levels = _over_extracts(people.employee_reporting_levels)
+manager_rollup_sales = _over_extracts(people.manager_rollup_sales)
+person_duplicate_groups = _over_extracts(people.person_duplicate_groups)
+source_schema_check = quality.source_schema_check
+demand_forecast_product_month = _over_extracts(models.demand_forecast_product_month)
+customer_churn_model = _over_extracts(models.customer_churn_model)
+order_line_anomalies = _over_extracts(models.order_line_anomalies)
+customer_segments_clustering = _over_extracts(models.customer_segments_clustering)
+star_key_coverage = _over_extracts(quality.star_key_coverage)
+sales_cube = _over_extracts(cube.sales_cube)

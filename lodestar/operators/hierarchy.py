@@ -31,6 +31,12 @@ def _valid_parents(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     )
 
 
+def _with_tops(edges: DataFrame) -> DataFrame:
+    """``edges`` with the parents that are tops themselves: ``t_id``, ``t_dangling``."""
+    tops = edges.where("parent IS NULL").select(F.col("id").alias("t_id"), F.col("dangling").alias("t_dangling"))
+    return edges.join(tops, F.col("parent") == F.col("t_id"), "left")
+
+
 def _rounds_for(n: int) -> int:
     return max(1, math.ceil(math.log2(max(n, 2)))) + 1
 
@@ -43,33 +49,34 @@ def walk_to_root(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """
     edges = _valid_parents(nodes, node, parent).checkpoint()
     n = edges.count()
-    # State: jump = farthest ancestor known so far (2^k links, or the root if closer).
-    state = edges.select(
+    # State: jump = the ancestor 2^k links up, or the top if closer.  A node is done once
+    # its jump is a top.  Only others are joined, so that the many nodes below one top
+    # never meet at its id.
+    state = _with_tops(edges).select(
         "id",
         F.coalesce("parent", "id").alias("jump"),
         F.when(F.col("parent").isNull(), 0).otherwise(1).alias("dist"),
-        F.col("parent").isNull().alias("done"),
+        (F.col("parent").isNull() | F.col("t_id").isNotNull()).alias("done"),
+        F.coalesce("t_dangling", "dangling").alias("broken"),
     ).checkpoint()
     for _ in range(_rounds_for(n)):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        walking = state.where(~F.col("done"))
+        if walking.isEmpty():
             break
-        other = state.select(
-            F.col("id").alias("o_id"), F.col("jump").alias("o_jump"), F.col("dist").alias("o_dist"), F.col("done").alias("o_done")
-        )
-        stepped = state.join(other, F.col("jump") == F.col("o_id"), "left")
-        state = stepped.select(
+        other = state.select(*[F.col(c).alias(f"o_{c}") for c in state.columns])
+        stepped = walking.join(other, F.col("jump") == F.col("o_id")).select(
             "id",
-            F.when(F.col("done"), F.col("jump")).otherwise(F.col("o_jump")).alias("jump"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("o_dist")).alias("dist"),
-            F.when(F.col("done"), True).otherwise(F.col("o_done")).alias("done"),
-        ).checkpoint()
-    roots = edges.select(F.col("id").alias("r_id"), F.col("dangling").alias("r_dangling"))
-    out = state.join(roots, F.col("jump") == F.col("r_id"), "left")
-    return out.select(
+            F.col("o_jump").alias("jump"),
+            (F.col("dist") + F.col("o_dist")).alias("dist"),
+            F.col("o_done").alias("done"),
+            F.col("o_broken").alias("broken"),
+        )
+        state = state.where("done").unionByName(stepped).checkpoint()
+    return state.select(
         F.col("id").alias(node),
         F.when(F.col("done"), F.col("dist")).cast("int").alias("level"),
         F.when(F.col("done"), F.col("jump")).alias("top_id"),
-        F.when(F.col("done"), F.col("r_dangling")).otherwise(F.lit(True)).alias("broken"),
+        (~F.col("done") | F.col("broken")).alias("broken"),
     )
 
 
@@ -82,36 +89,38 @@ def subtree_totals(nodes: DataFrame, node: str, parent: str, value: str) -> Data
     is the 2^K-th ancestor of some node once 2^K >= the node count; no node outside
     a cycle can be, which identifies the cycle nodes.
     """
-    edges = _valid_parents(nodes, node, parent)
+    edges = _with_tops(_valid_parents(nodes, node, parent).checkpoint())
     own = nodes.select(F.col(node).alias("v_id"), F.col(value).alias("v_value"))
-    base = edges.join(own, F.col("id") == F.col("v_id")).select(
+    # ``last`` says that ``up`` is a top: such nodes have nowhere further to go.
+    state = edges.join(own, F.col("id") == F.col("v_id")).select(
         "id",
         F.col("parent").alias("up"),
+        F.col("t_id").isNotNull().alias("last"),
         F.lit(1).cast("bigint").alias("cnt"),
         F.col("v_value").alias("val"),
     ).checkpoint()
-    n = base.count()
-    state = base
-    for _ in range(_rounds_for(n)):
-        if state.where(F.col("up").isNotNull()).limit(1).count() == 0:
+    none = F.lit(0).cast(state.schema["val"].dataType)
+    for _ in range(_rounds_for(state.count())):
+        below = state.where("up IS NOT NULL")
+        if below.isEmpty():
             break
-        pushed = (
-            state.where(F.col("up").isNotNull())
-            .groupBy(F.col("up").alias("p_id"))
-            .agg(F.sum("cnt").alias("p_cnt"), F.sum("val").alias("p_val"))
-        )
-        ups = state.select(F.col("id").alias("u_id"), F.col("up").alias("u_up"))
-        nxt = (
-            state.join(pushed, F.col("id") == F.col("p_id"), "left")
-            .join(ups, F.col("up") == F.col("u_id"), "left")
+        pushed = below.groupBy(F.col("up").alias("p_id")).agg(F.sum("cnt").alias("p_cnt"), F.sum("val").alias("p_val"))
+        ups = state.select(F.col("id").alias("u_id"), F.col("up").alias("u_up"), F.col("last").alias("u_last"))
+        climbed = below.where("NOT last").join(ups, F.col("up") == F.col("u_id"))
+        climbed = climbed.select("id", F.col("u_up").alias("up"), F.col("u_last").alias("last"), "cnt", "val")
+        arrived = state.where("up IS NULL OR last").withColumn("up", F.lit(None).cast(state.schema["up"].dataType))
+        state = (
+            climbed.unionByName(arrived)
+            .join(pushed, F.col("id") == F.col("p_id"), "left")
             .select(
                 "id",
-                F.col("u_up").alias("up"),
+                "up",
+                "last",
                 (F.col("cnt") + F.coalesce("p_cnt", F.lit(0))).alias("cnt"),
-                (F.col("val") + F.coalesce("p_val", F.lit(0).cast(state.schema["val"].dataType))).alias("val"),
+                (F.col("val") + F.coalesce("p_val", none)).cast(state.schema["val"].dataType).alias("val"),
             )
+            .checkpoint()
         )
-        state = nxt.checkpoint()
     # Jump pointers still set after all rounds lie on cycles (see docstring).
     on_cycle = state.where(F.col("up").isNotNull()).select(F.col("up").alias("c_id")).distinct()
     out = state.join(on_cycle, F.col("id") == F.col("c_id"), "left")

@@ -61,13 +61,15 @@ def left_lookup(
     right_key: str,
     *,
     broadcast: bool | None = None,
+    null_keys: bool = True,
 ) -> DataFrame:
     """``left LEFT JOIN right ON left.left_key = right.right_key``.
 
     Column names of the two sides must be disjoint; every column of both is kept.
     ``broadcast`` forces the strategy; by default the right side is broadcast when
     ``fits_broadcast`` proves it small (rows and estimated bytes), and shuffled
-    otherwise.
+    otherwise.  ``null_keys=False`` says that ``left_key`` is hardly ever NULL: such rows
+    are then not spread, and a side that is already partitioned by its key stays as it is.
     """
     clash = set(left.columns) & set(right.columns)
     if clash:
@@ -76,6 +78,8 @@ def left_lookup(
     cond = F.col(left_key) == F.col(right_key)
     if small:
         return left.join(F.broadcast(right), cond, "left")
+    if not null_keys:
+        return left.join(right, cond, "left")
     spread = F.when(
         F.col(left_key).isNull(), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(NULL_SPREAD))
     ).otherwise(F.lit(0))

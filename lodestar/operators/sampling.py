@@ -12,8 +12,6 @@ key are taken whole, and only that boundary bucket is ranked row by row.
 
 from __future__ import annotations
 
-
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,12 +32,12 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ceil(fraction x n) distinct rows of each stratum of n rows.
 
-    ``row_id`` must identify rows uniquely.  NULL strata form one stratum.
+    ``row_id`` must identify rows uniquely.  NULL strata form one stratum.  The whole
+    population is written once, so ``df`` should have few columns: sample ids, and fetch
+    the rest for these.
     """
-    # The population is scanned several times (sizes, key buckets, final pick), so it
-    # is persisted (executor memory, spilling to disk) while the sample is drawn;
-    # a lost executor only means recomputing its blocks from the lineage.
-    keyed = df.withColumn("_u", hash_uniform(seed, row_id)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Scanned several times: for sizes, key buckets and the final pick.
+    keyed = df.withColumn("_u", hash_uniform(seed, row_id)).checkpoint()
     sizes = keyed.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
     plan = sizes.select(
         stratum,

@@ -1,4 +1,4 @@
-"""Versioned rows: exact-copy removal, latest version per key, and keyed merges."""
+"""Versioned rows: exact-copy removal and the latest version per key."""
 
 from __future__ import annotations
 
@@ -28,23 +28,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFram
     return df.withColumn("_version_rank", F.row_number().over(w)).where("_version_rank = 1").drop(
         "_version_rank"
     )
-
-
-def merge_latest(target: DataFrame, batch: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Keyed upsert: insert keys the target lacks and replace a target row when the
-    batch holds a strictly later version; otherwise the target row stays.
-
-    Merging the same batch again changes nothing, since the surviving row of every
-    key is then already the latest of both.
-    """
-    cols = target.columns
-    tagged = target.select(*cols, F.lit(0).alias("_side")).unionByName(
-        batch.select(*cols, F.lit(1).alias("_side"))
-    )
-    # Later version wins; on a tie the target's row (side 0) is kept.
-    w = Window.partitionBy(*keys).orderBy(F.col(version).desc(), F.col("_side").asc())
-    return (
-        tagged.withColumn("_merge_rank", F.row_number().over(w))
-        .where("_merge_rank = 1")
-        .select(*cols)
-    )

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from lodestar.functions.text import year_month
 from lodestar.operators.joins import left_lookup
 from lodestar.operators.sampling import stratified_sample
-from lodestar.operators.sketches import heavy_hitters
-from lodestar.plans.lines import latest_order_lines
+from lodestar.plans.lines import latest_lines, latest_order_lines
 
 Sources = Mapping[str, DataFrame]
 
@@ -50,18 +49,18 @@ def approx_line_total_quantiles(src: Sources, accuracy: int = 10_000) -> DataFra
     )
 
 
-def approx_top_products(src: Sources, min_share: float = 0.01, counters: int = 4096) -> DataFrame:
+def approx_top_products(src: Sources, min_share: float = 0.01, tracked: int = 65_536) -> DataFrame:
     """Products on at least ``min_share`` of all order lines, found in one pass with a
-    Misra-Gries summary of ``counters`` entries per task.
+    frequent-items sketch that tracks at most ``tracked`` products per task.
 
-    Estimates are within rows / (counters + 1) of the true counts (below them), and
-    products under half the threshold are never reported.
+    Counts are off by at most about 4 / ``tracked`` of all lines.  Every product that
+    reaches ``min_share`` is returned, and none of less than half of it.
     """
-    hits = heavy_hitters(src["order_detail"], "ProductID", min_share, counters)
-    # Keep only products that may truly reach the threshold; the sketch's slack lies
-    # far below half of it, so nothing under min_share / 2 passes.
-    return hits.where(F.col("est") >= F.lit(min_share * 0.75) * F.col("rows")).select(
-        F.col("item").alias("ProductID"), F.col("est").alias("est_lines")
+    most = int(2 / min_share)  # no more products can reach half the share
+    top = F.expr(f"approx_top_k(ProductID, {most}, {tracked})")
+    found = src["order_detail"].agg(top.alias("top"), F.count(F.lit(1)).alias("lines")).select("lines", F.inline("top"))
+    return found.where(F.col("item").isNotNull() & (F.col("count") >= F.col("lines") * (min_share * 0.75))).select(
+        F.col("item").alias("ProductID"), F.col("count").alias("est_lines")
     )
 
 
@@ -85,7 +84,9 @@ def stratified_line_sample(src: Sources, fraction: float = 0.01, seed: int = 42)
     Lines without a header, or whose header has no territory, form one stratum.
     """
     header = src["order_header"].select(F.col("SalesOrderID").alias("h_order"), F.col("TerritoryID").alias("stratum"))
-    lines = latest_order_lines(src)
-    joined = left_lookup(lines, header, "SalesOrderID", "h_order", broadcast=False).drop("h_order")
-    sample = stratified_sample(joined, "stratum", "SalesOrderDetailID", fraction, seed)
-    return sample.select(*SAMPLE_COLUMNS, "stratum")
+    lines = latest_order_lines(src).select("SalesOrderDetailID", "SalesOrderID")
+    strata = left_lookup(lines, header, "SalesOrderID", "h_order", broadcast=False, null_keys=False).select("SalesOrderDetailID", "stratum")
+    sample = stratified_sample(strata, "stratum", "SalesOrderDetailID", fraction, seed)
+    # Only the sampled lines are read in full.
+    sampled = src["order_detail"].join(sample, "SalesOrderDetailID")
+    return latest_lines(sampled).select(*SAMPLE_COLUMNS, "stratum")

@@ -68,13 +68,19 @@ def overwrite_changed_months(
         .select(F.col("h_year").alias("t_year"), F.col("h_month").alias("t_month"))
         .distinct()
     )
-    # Months are few (one row per touched month), so the month filter is broadcast.
-    fact = with_month_keys(star.fact_sales(src))
-    redo = fact.join(
-        F.broadcast(touched),
-        F.col("order_year").eqNullSafe(F.col("t_year")) & F.col("order_month").eqNullSafe(F.col("t_month")),
-        "left_semi",
-    )
+    touched = touched.checkpoint()
+
+    def in_touched(rows: DataFrame, year: str, month: str) -> DataFrame:
+        """Months are few (one row each), so they are broadcast."""
+        same = F.col(year).eqNullSafe(F.col("t_year")) & F.col(month).eqNullSafe(F.col("t_month"))
+        return rows.join(F.broadcast(touched), same, "left_semi")
+
+    # Only lines of orders in these months become facts again.
+    of_order = F.col("SalesOrderID") == F.col("h_order")
+    lines = src["order_detail"].join(in_touched(header_month, "h_year", "h_month"), of_order, "left_semi")
+    if not touched.where("t_month IS NULL").isEmpty():
+        lines = lines.unionByName(src["order_detail"].join(header_month, of_order, "left_anti"))
+    redo = in_touched(with_month_keys(star.fact_sales_from_lines(src, lines)), "order_year", "order_month")
     (
         redo.hint("rebalance", "order_year", "order_month")
         .write.mode("overwrite")

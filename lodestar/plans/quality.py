@@ -15,9 +15,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -50,41 +51,37 @@ REFERENCES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
+def _union(parts: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def orphan_key_report(src: Sources) -> DataFrame:
     """Per reference: rows with a value, rows whose value has no target row, and the
     number of such distinct values.
 
-    Values are first counted per distinct value (map-side partial aggregation), so
-    only one row per distinct value meets the target's key set in the join.
+    Each table is read once for all its references, and once for its keys.  Values are
+    first counted per distinct value (map-side combined), so only one row per distinct
+    value meets the target's keys.
     """
-    parts = []
-    for table, column, target, target_col in REFERENCES:
-        counts = (
-            src[table]
-            .where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("value"))
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        keys = src[target].select(F.col(target_col).alias("key")).distinct()
-        flagged = counts.join(keys, F.col("value") == F.col("key"), "left")
-        orphan = F.col("key").isNull()
-        parts.append(
-            flagged.agg(
-                F.sum("n").alias("checked_rows"),
-                F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"),
-                F.count_if(orphan).alias("orphan_values"),
-            ).select(
-                F.lit(f"{table}.{column}").alias("source"),
-                F.lit(f"{target}.{target_col}").alias("target"),
-                F.coalesce("checked_rows", F.lit(0)).cast("bigint").alias("checked_rows"),
-                F.coalesce("orphan_rows", F.lit(0)).cast("bigint").alias("orphan_rows"),
-                F.coalesce("orphan_values", F.lit(0)).cast("bigint").alias("orphan_values"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cells: dict[str, list[Column]] = {}
+    for table, column, target, key in REFERENCES:
+        names = (F.lit(f"{table}.{column}").alias("source"), F.lit(f"{target}.{key}").alias("target"))
+        cells.setdefault(table, []).append(F.struct(*names, F.col(column).cast("bigint").alias("value")))
+    values = _union(src[table].select(F.inline(F.array(*refs))) for table, refs in cells.items()).where("value IS NOT NULL")
+    counts = values.groupBy("source", "target", "value").agg(F.count(F.lit(1)).alias("n"))
+    keys = _union(
+        src[target].select(F.lit(f"{target}.{key}").alias("k_target"), F.col(key).cast("bigint").alias("k_value"))
+        for target, key in dict.fromkeys((t, k) for _, _, t, k in REFERENCES)
+    ).distinct()
+    joined = counts.join(keys, (F.col("target") == F.col("k_target")) & (F.col("value") == F.col("k_value")), "left")
+    orphan = F.col("k_value").isNull()
+    found = joined.groupBy("source").agg(
+        F.sum("n").alias("checked_rows"), F.sum(F.when(orphan, F.col("n"))).alias("orphan_rows"), F.count_if(orphan).alias("orphan_values")
+    )
+    listed = counts.sparkSession.createDataFrame([(f"{s}.{c}", f"{t}.{k}") for s, c, t, k in REFERENCES], "source STRING, target STRING")
+    return listed.join(found, "source", "left").select(
+        "source", "target", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("checked_rows", "orphan_rows", "orphan_values")]
+    )
 
 
 def header_line_consistency(src: Sources) -> DataFrame:
@@ -220,52 +217,30 @@ def _ddl_schema(spark: SparkSession, ddl: str) -> StructType:
 def null_profile(src: Sources) -> DataFrame:
     """Rows, NULLs, blank texts and exact distinct values of every source column.
 
-    One aggregation per table computes all its columns at once; Spark evaluates the
-    distinct counts with partial (map-side) de-duplication per column.
+    Every cell becomes a (column, value) pair.  Pairs are counted once, combined before
+    the shuffle, and all figures follow from these counts.
     """
-    parts = []
-    for table in SOURCE_TABLES:
+    columns = [(t, f.name, isinstance(f.dataType, StringType)) for t in SOURCE_TABLES for f in src[t].schema.fields]
+    number = {(t, c): i for i, (t, c, _) in enumerate(columns)}
+
+    def cells(table: str) -> DataFrame:
         df = src[table]
-        aggs = [F.count(F.lit(1)).alias("rows")]
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(f"`{field.name}`")
-            aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-            if isinstance(field.dataType, StringType):
-                aggs.append(F.count_if(c.rlike(r"(?U)^\s*$")).alias(f"b{i}"))
-            else:
-                aggs.append(F.lit(None).cast("bigint").alias(f"b{i}"))
-            aggs.append(F.countDistinct(c).alias(f"d{i}"))
-        wide = df.agg(*aggs)
-        stacked = wide.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(field.name).alias("column_name"),
-                            F.col(f"n{i}").cast("bigint").alias("nulls"),
-                            F.col(f"b{i}").cast("bigint").alias("blanks"),
-                            F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                        )
-                        for i, field in enumerate(df.schema.fields)
-                    ]
-                )
-            ).alias("c"),
-            "rows",
-        )
-        parts.append(
-            stacked.select(
-                F.lit(table).alias("table_name"),
-                "c.column_name",
-                F.col("rows").cast("bigint").alias("rows"),
-                "c.nulls",
-                "c.blanks",
-                "c.distinct_values",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        pairs = [F.struct(F.lit(number[table, c]).alias("number"), F.col(f"`{c}`").cast("string").alias("value")) for c in df.columns]
+        return df.select(F.inline(F.array(*pairs)))
+
+    counts = _union(map(cells, SOURCE_TABLES)).groupBy("number", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("number").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+        F.sum(F.when(F.col("value").rlike(r"(?U)^\s*$"), F.col("n"))).alias("blanks"),
+        F.count("value").alias("distinct_values"),
+    )
+    listed = counts.sparkSession.createDataFrame(
+        [(i, *c) for i, c in enumerate(columns)], "number INT, table_name STRING, column_name STRING, is_text BOOLEAN"
+    )
+    figures = {c: F.coalesce(c, F.lit(0)).cast("bigint") for c in ("rows", "nulls", "blanks", "distinct_values")}
+    figures["blanks"] = F.when(F.col("is_text"), figures["blanks"])
+    return listed.join(found, "number", "left").select("table_name", "column_name", *[v.alias(c) for c, v in figures.items()])
 
 
 # --------------------------------------------------------------------------- quarantine

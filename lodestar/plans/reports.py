@@ -144,6 +144,7 @@ def customer_rfm_segments(src: Sources, as_of: str = "2025-01-01 00:00:00") -> D
         "orders",
         "revenue",
     )
+    base = base.checkpoint()  # one narrow row per customer, counted and sorted below
     total = F.lit(base.count())
     ranked = global_rank(base, [F.col("recency_days").desc(), F.col("CustomerID").asc()], "r0")
     ranked = global_rank(ranked, [F.col("orders").asc(), F.col("CustomerID").asc()], "f0")

@@ -203,30 +203,22 @@ def _headers(src: Sources) -> DataFrame:
     )
 
 
-def fact_sales_from_lines(src: Sources, lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The sales fact for the given order lines (``order_detail`` rows).
+def _order_staff(src: Sources) -> DataFrame:
+    """Order headers, one row for each history row that their salesperson reaches."""
+    return left_lookup(_headers(src), staff_history(src), "h_salesperson", "sp_id")
 
-    Each line is left-joined to its header, the salesperson, the employee, every
-    department history row of that employee (with no date condition), the product
-    and its subcategory.  The fact's grain is therefore order line x reached history
-    row: a salesperson with two history rows counts each of their lines twice.  This
-    is how the star has always defined the fact, and it is kept on purpose; see
-    ``fact_sales_dated_department`` for one row per line.  Columns named in
-    ``carry`` are passed through from the line to each of its fact rows.
 
-    Plan: the salesperson chain runs on the small staff tables and is attached to
-    the headers first (fan-out at header level); the lines then meet the headers in
-    one shuffle join on the order id, and the bounded product lookup is broadcast.
-    """
-    headers = left_lookup(_headers(src), staff_history(src), "h_salesperson", "sp_id")
+def _facts(src: Sources, lines: DataFrame, headers: DataFrame, from_line: Sequence[str] = (), from_header: Sequence[str] = ()) -> DataFrame:
+    """The fact's columns for lines and the rows of ``headers`` (as ``_order_staff`` has
+    them) that they reach, with further columns of either side."""
     detail = lines.select(
         F.col("SalesOrderID").alias("d_order"),
         F.col("ProductID").alias("d_product"),
         F.col("LineTotal").alias("d_total"),
         F.col("OrderQty").alias("d_qty"),
-        *carry,
+        *from_line,
     )
-    joined = left_lookup(detail, headers, "d_order", "h_order", broadcast=False)
+    joined = left_lookup(detail, headers, "d_order", "h_order", broadcast=False, null_keys=False)
     joined = left_lookup(joined, product_keys(src), "d_product", "prod_id")
     return joined.select(
         F.col("d_order").alias("order_id"),
@@ -241,10 +233,29 @@ def fact_sales_from_lines(src: Sources, lines: DataFrame, carry: Sequence[str] =
         F.col("h_territory").alias("territory_id"),
         F.col("prod_subcategory").alias("product_subcategory_id"),
         F.col("sub_category").alias("product_category_id"),
-        *carry,
+        *from_line,
+        *from_header,
     )
 
 
+def fact_sales_from_lines(src: Sources, lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The sales fact for the given order lines (``order_detail`` rows).
+
+    Each line is left-joined to its header, the salesperson, the employee, every
+    department history row of that employee (with no date condition), the product
+    and its subcategory.  The fact's grain is therefore order line x reached history
+    row: a salesperson with two history rows counts each of their lines twice.  This
+    is how the star has always defined the fact, and it is kept on purpose; see
+    ``fact_sales_dated_department`` for one row per line.  Columns named in
+    ``carry`` are passed through from the line to each of its fact rows.
+
+    Plan: the salesperson chain runs on the small staff tables and is attached to
+    the headers first (fan-out at header level); the lines then meet the headers in
+    one shuffle join on the order id, and the bounded product lookup is broadcast.
+    """
+    return _facts(src, lines, _order_staff(src), from_line=carry)
+
+
 def fact_sales(src: Sources) -> DataFrame:
     """The sales fact over every ``order_detail`` row as delivered (copies included)."""
     return fact_sales_from_lines(src, src["order_detail"])
@@ -260,8 +271,7 @@ def fact_sales_dated_department(src: Sources) -> DataFrame:
     (one window over the header's candidate history rows, on the small side of the
     plan) before the lines join their header.
     """
-    lines = src["order_detail"]
-    headers = left_lookup(_headers(src), staff_history(src), "h_salesperson", "sp_id")
+    headers = _order_staff(src)
     in_force = (
         F.col("hist_start").isNotNull()
         & F.col("h_date").isNotNull()
@@ -284,67 +294,31 @@ def fact_sales_dated_department(src: Sources) -> DataFrame:
         .withColumn("hist_shift", F.when(F.col("_in_force"), F.col("hist_shift")))
         .drop("_rank", "_in_force", "hist_start", "hist_end", "sp_id", "emp_id", "hist_emp")
     )
-    detail = lines.select(
-        F.col("SalesOrderID").alias("d_order"),
-        F.col("ProductID").alias("d_product"),
-        F.col("LineTotal").alias("d_total"),
-        F.col("OrderQty").alias("d_qty"),
-    )
-    joined = left_lookup(detail, best, "d_order", "h_order", broadcast=False)
-    joined = left_lookup(joined, product_keys(src), "d_product", "prod_id")
-    return joined.select(
-        F.col("d_order").alias("order_id"),
-        F.col("d_product").alias("product_id"),
-        F.col("h_date").alias("order_date"),
-        F.col("h_customer").alias("customer_id"),
-        null_default("h_salesperson", 0).cast("bigint").alias("employee_id"),
-        F.col("d_total").cast("decimal(38,6)").alias("total_value"),
-        F.col("d_qty").alias("quantity"),
-        null_default("hist_department", 0).cast("bigint").alias("department_id"),
-        null_default("hist_shift", 0).cast("bigint").alias("shift_id"),
-        F.col("h_territory").alias("territory_id"),
-        F.col("prod_subcategory").alias("product_subcategory_id"),
-        F.col("sub_category").alias("product_category_id"),
-    )
+    return _facts(src, src["order_detail"], best)
 
 
 def sales_wide(src: Sources) -> DataFrame:
     """Each fact row with the descriptive attributes of its dimensions.
 
-    Keys 0 or NULL, or keys without a dimension row, give NULL attributes.  All
-    dimension lookups except customers are bounded and broadcast; the customer
-    dimension grows with the data and is joined by shuffle when large.
+    Unknown keys (0 or NULL), and keys without a dimension row, give NULL attributes.
+    All but the product's are attached to the headers, by the keys before they default
+    to 0: there are far fewer headers than lines, lines are shuffled once, and the many
+    orders without a salesperson don't meet in one task.
     """
-    fact = fact_sales(src)
-    cust = dim_customer(src).select(F.col("customer_id").alias("c_key"), F.col("full_name").alias("customer_name"))
-    emp = (
-        dim_employee(src)
-        .where(F.col("employee_id").isNotNull())
-        .select(F.col("employee_id").alias("e_key"), F.col("full_name").alias("employee_name"))
+    headers = _order_staff(src)
+    attributes = (
+        (dim_customer(src), "h_customer", "customer_id", {"full_name": "customer_name"}),
+        (dim_employee(src).where(F.col("employee_id").isNotNull()), "h_salesperson", "employee_id", {"full_name": "employee_name"}),
+        (dim_department(src), "hist_department", "department_id", {"department": "department"}),
+        (dim_shift(src), "hist_shift", "shift_id", {"shift": "shift"}),
+        (dim_territory(src), "h_territory", "territory_id", {c: c for c in ("territory", "country", "continent")}),
     )
-    prod = dim_product(src).select(F.col("product_id").alias("p_key"), "product", "color")
-    dept = dim_department(src).select(F.col("department_id").alias("dp_key"), "department")
-    shift = dim_shift(src).select(F.col("shift_id").alias("s_key"), "shift")
-    terr = dim_territory(src).select(F.col("territory_id").alias("t_key"), "territory", "country", "continent")
-    out = fact
-    for dim, lkey, rkey in (
-        (cust, "customer_id", "c_key"),
-        (emp, "employee_id", "e_key"),
-        (prod, "product_id", "p_key"),
-        (dept, "department_id", "dp_key"),
-        (shift, "shift_id", "s_key"),
-        (terr, "territory_id", "t_key"),
-    ):
-        out = left_lookup(out, dim, lkey, rkey)
-    return out.select(
-        *FACT_COLUMNS,
-        "customer_name",
-        "employee_name",
-        "product",
-        "color",
-        "department",
-        "shift",
-        "territory",
-        "country",
-        "continent",
+    for dim, header_key, key, names in attributes:
+        named = dim.select(F.col(key).alias("a_key"), *[F.col(c).alias(n) for c, n in names.items()])
+        headers = left_lookup(headers, named, header_key, "a_key").drop("a_key")
+    from_header = [name for *_, names in attributes for name in names.values()]
+    facts = _facts(src, src["order_detail"], headers, from_header=from_header)
+    products = dim_product(src).select(F.col("product_id").alias("p_key"), "product", "color")
+    return left_lookup(facts, products, "product_id", "p_key").select(
+        *FACT_COLUMNS, "customer_name", "employee_name", "product", "color", *from_header[2:]
     )

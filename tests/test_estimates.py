@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodestar import jobs
 from lodestar.operators.sampling import stratified_sample
-from lodestar.operators.sketches import heavy_hitters
+from lodestar.plans import estimates
 from lodestar.plans.sql import reference_sql
 from tests.conftest import duck_over
 
@@ -64,14 +64,15 @@ def test_top_products_bounds(spark, sf_dir):
         assert abs(est - exact[pid]) <= 0.001 * n
 
 
-def test_heavy_hitters_with_tiny_summary(spark):
-    # A skewed column: item 1 on half the rows, item 2 on a fifth, many rare items.
-    rows = [(1,)] * 5000 + [(2,)] * 2000 + [(i,) for i in range(100, 3100)]
-    df = spark.createDataFrame(rows, "x BIGINT").repartition(4)
-    hits = {r["item"]: r["est"] for r in heavy_hitters(df, "x", 0.1, counters=16).collect()}
+def test_top_products_with_tiny_summary(spark):
+    # A skewed column: product 1 on half the lines, 2 on a fifth, NULLs and many rare ones.
+    rows = [(1,)] * 5000 + [(2,)] * 2000 + [(None,)] * 1000 + [(i,) for i in range(100, 2100)]
+    lines = spark.createDataFrame(rows, "ProductID BIGINT").repartition(4)
+    found = estimates.approx_top_products({"order_detail": lines}, min_share=0.1, tracked=64)
+    hits = {r["ProductID"]: r["est_lines"] for r in found.collect()}
     assert set(hits) == {1, 2}
-    assert 5000 - 10000 / 17 <= hits[1] <= 5000
-    assert 2000 - 10000 / 17 <= hits[2] <= 2000
+    assert abs(hits[1] - 5000) <= 10000 / 16 and abs(hits[2] - 2000) <= 10000 / 16
+    assert estimates.approx_top_products({"order_detail": lines.limit(0)}).collect() == []
 
 
 def test_stratified_sample_sizes_and_determinism(spark, sf_dir):

@@ -37,6 +37,16 @@ def test_audit_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(df, duck_with_star(spark, odd_dir), reference_sql(name))
 
 
+def test_audits_list_empty_tables(spark, small_dir):
+    src = {name: df.limit(0) for name, df in read_sources(spark, small_dir).items()}
+    profile = quality.null_profile(src).collect()
+    assert len(profile) == sum(len(df.columns) for df in src.values())
+    assert all((r["rows"], r["nulls"], r["distinct_values"]) == (0, 0, 0) for r in profile)
+    assert {r["blanks"] for r in profile if r["column_name"] in ("FirstName", "PersonID")} == {0, None}
+    references = quality.orphan_key_report(src).collect()
+    assert len(references) == len(quality.REFERENCES) and all(r["checked_rows"] == r["orphan_rows"] == 0 for r in references)
+
+
 def test_quarantine_keeps_every_row_once(spark, odd_dir):
     df = jobs.quarantine_order_lines(spark, odd_dir)
     src = spark.read.parquet(f"{odd_dir}/order_detail.parquet")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from lodestar import jobs
 from lodestar.plans import star
 from lodestar.plans.sql import reference_sql
-from tests.compare import assert_same_rows
-from tests.conftest import duck_over
+from tests.compare import assert_same_rows, normalized
+from tests.conftest import duck_over, duck_with_star
 
 MODELS = [
     "dim_product",
@@ -141,3 +141,35 @@ def test_shuffle_path_equals_broadcast_path(spark, sf_dir):
     want = jobs.fact_sales(spark, sf_dir).groupBy().agg(F.count("*"), F.sum("total_value")).collect()
     assert got == want
     assert "BroadcastHashJoin" not in plan
+
+
+WIDE_SQL = """
+SELECT f.*, c.full_name AS customer_name, e.full_name AS employee_name, p.product, p.color,
+       d.department, s.shift, t.territory, t.country, t.continent
+FROM fact_sales f
+LEFT JOIN dim_customer c USING (customer_id) LEFT JOIN dim_employee e USING (employee_id)
+LEFT JOIN dim_product p USING (product_id) LEFT JOIN dim_department d USING (department_id)
+LEFT JOIN dim_shift s USING (shift_id) LEFT JOIN dim_territory t USING (territory_id)
+"""
+
+
+def test_wide_sales_name_the_keys_of_the_fact(spark, small_dir):
+    assert_same_rows(jobs.sales_wide(spark, small_dir), duck_with_star(spark, small_dir), WIDE_SQL)
+
+
+def test_wide_sales_without_broadcasts(spark, small_dir):
+    """Same rows when every side is too large to broadcast; the lines are shuffled once
+    for all that is known of their orders, and no join compares a key that defaults to 0."""
+    expected = jobs.sales_wide(spark, small_dir).collect()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "lodestar.broadcast.maxRows": "1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = jobs.sales_wide(spark, small_dir)
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert normalized(df.collect()) == normalized(expected)
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert joins and not any(f"({key}#" in line for line in joins for key in ("employee_id", "department_id", "shift_id"))
