@@ -10,7 +10,7 @@ Subpackages:
 - ``sources``   readers: Parquet extracts with declared schemas, JDBC, CSV, Excel, REST.
 - ``functions`` column expressions: NULL defaults, text cleaning, JSON unpacking.
 - ``operators`` reusable DataFrame operators: lookup joins, version handling, hierarchy
-  walks, sketches and sampling.
+  walks and sampling.
 - ``plans``     the star models, reports, data-quality audits and load jobs.
 - ``sinks``     table writes: append by name, staged replace, truncate, scripts, JDBC.
 - ``streaming`` Structured Streaming versions of the line-level loads.

@@ -1,2 +1,2 @@
-"""Reusable DataFrame operators: lookup joins, version handling, hierarchy walks,
-sketches and sampling."""
+"""Reusable DataFrame operators: lookup joins, version handling, hierarchy walks
+and sampling."""
