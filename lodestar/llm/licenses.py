@@ -1,8 +1,8 @@
 """Licence notices in documents, by MinHash over overlapping windows of text.
 
 A text's word shingles are taken in windows; each window overlaps the next, so that
-every shingle lies whole in one.  A window's signature has one minimum for each of many
-bands.  A window and a notice that share even one shingle of four agree in some band
+every shingle lies whole in one.  A window's signature has one shingle for each of many
+bands, the one whose hash in that band is the smallest.  A window and a notice that share even one shingle of four agree in some band
 with the probability ``CERTAINTY``, and every band of every window is looked up.  What
 is retrieved is then verified: the notice is reported if the text around the window
 holds at least ``containment`` of its shingles.
@@ -22,9 +22,6 @@ WINDOW = 4
 CERTAINTY = 0.999
 BANDS = math.ceil(math.log(1 - CERTAINTY) / math.log(1 - 1 / WINDOW))
 
-#: What each band flips in a hash before it takes the smallest, from the digits of the golden ratio.
-FLIPS = [(b + 1) * 0x9E3779B97F4A7C15 % (1 << 63) for b in range(BANDS)]
-
 #: Common notices, as projects print them.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -70,8 +67,13 @@ def _shingles(text: str | Column) -> Column:
 
 
 def _signature(window: Column) -> Column:
-    """Per band the smallest of a window's hashes after flipping the band's bits."""
-    return F.transform(F.lit(FLIPS).cast("array<long>"), lambda f: F.array_min(F.transform(window, lambda h: h.bitwiseXOR(f))))
+    """Per band the shingle of a window that has the smallest hash there.  Each band
+    hashes anew, so that it orders the shingles independently of the others."""
+
+    def smallest(band: Column) -> Column:
+        return F.array_min(F.transform(window, lambda s: F.struct(F.xxhash64(s, band).alias("hash"), s.alias("shingle"))))["shingle"]
+
+    return F.transform(F.lit(list(range(BANDS))), smallest)
 
 
 def find_licenses(
@@ -93,8 +95,7 @@ def find_licenses(
     signed = _signature(F.slice("all", F.col("start"), WINDOW))
     keys = windows.select("notice", "name", "wanted", F.posexplode(signed).alias("band", "value"))
     keys = keys.distinct().checkpoint()  # as large as the list of notices
-    flip = F.get(F.lit(FLIPS).cast("array<long>"), F.col("band"))
-    minima = [r.h for r in keys.select(F.col("value").bitwiseXOR(flip).alias("h")).distinct().collect()]
+    minima = [r.value for r in keys.select("value").distinct().collect()]
     reach = max([r.n for r in keys.select(F.size("wanted").alias("n")).distinct().collect()], default=0)
 
     def windows_of(all_shingles: Column) -> Column:

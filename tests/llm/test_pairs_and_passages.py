@@ -119,6 +119,16 @@ def test_licenses_are_found_anywhere_and_verified(spark):
     assert licenses.find_licenses(docs.limit(0)).isEmpty()
 
 
+def test_short_notices_are_found_beside_any_text(spark):
+    rng = random.Random(5)
+    notices = [(f"L{i}", " ".join(f"n{i}x{k}" for k in range(5 + i % 3))) for i in range(12)]  # of one to three shingles
+    hashes = spark.createDataFrame(notices[::3], "name string, text string").select(F.xxhash64(F.split("text", " ")).alias("h"))
+    assert {r.h > 0 for r in hashes.collect()} == {True, False}
+    texts = [(i, f"{' '.join(words(rng, 9 + i % 4))} {notices[i % 12][1]} {' '.join(words(rng, 9))}", 0) for i in range(600)]
+    found = licenses.find_licenses(spark.createDataFrame(texts, DOCS), notices).collect()
+    assert sum([x.name for x in r.licenses] == [f"L{r.doc_id % 12}"] for r in found) >= 598
+
+
 def test_fingerprints_add_up_in_any_order(spark):
     rng = random.Random(4)
     a, b, c = (" ".join(words(rng, 80)) for _ in range(3))
