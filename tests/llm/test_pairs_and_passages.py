@@ -129,6 +129,26 @@ def test_short_notices_are_found_beside_any_text(spark):
     assert sum([x.name for x in r.licenses] == [f"L{r.doc_id % 12}"] for r in found) >= 598
 
 
+def test_notices_shorter_than_a_shingle_and_similar_notices(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, w x y z"
+    want = {
+        "All rights reserved.": ["All rights reserved"],
+        f"{'w ' * 41}\nAll Rights Reserved": ["All rights reserved"],
+        "All rights are reserved.": [],
+        gnu.format("General Public License"): ["GPL"],
+        gnu.format("General Public License version 2"): ["GPL"],
+        gnu.format("Lesser General Public License"): ["LGPL"],
+        gnu.format("Affero General Public License"): ["AGPL"],
+        "Licensed under the ISC License. All rights reserved.": ["All rights reserved", "ISC"],
+        "To the extent possible under law, A has waived all copyright and related or neighboring rights to B.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    }
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(want)], DOCS)
+    got = {r.doc_id: [x.name for x in r.licenses] for r in licenses.find_licenses(docs).collect()}
+    assert got == dict(enumerate(want.values()))
+    assert all(r.licenses == [] for r in licenses.find_licenses(docs, []).collect())
+
+
 def test_fingerprints_add_up_in_any_order(spark):
     rng = random.Random(4)
     a, b, c = (" ".join(words(rng, 80)) for _ in range(3))
