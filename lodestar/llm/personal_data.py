@@ -6,7 +6,9 @@ country code.  So every number or address in a document becomes a node of a cond
 random field with a label (a kind, or none).  A node's shape favours some labels;
 neighbours, and tokens that repeat each other at any distance, favour equal ones.
 Loopy message passing spreads the evidence, and nodes that it labels are added to the
-patterns' spans.  The field's weights are counted over all documents.
+patterns' spans.  The field's weights are counted over all documents.  What the patterns
+miss counts there as unknown, not as no personal data, so that a label doesn't depend on
+how many other numbers the documents hold.
 """
 
 from __future__ import annotations
@@ -24,6 +26,13 @@ from lodestar.llm.rows import ID_KEY, TEXT_KEY, with_row_key
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
 
+#: How likely a token that no pattern matches is of each kind, or none, before its shape and context are known.
+UNKNOWN = np.array([0.01] * NONE + [1 - 0.01 * NONE])
+#: Repetitions taken to agree before any are counted.  One of them outweighs UNKNOWN and two neighbours.
+REPEATED = 10_000
+#: The largest weight of a neighbour.  Two of them don't outweigh UNKNOWN.
+NEAR_MOST = 2.0
+
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match can only begin where its digits begin; saying so keeps long numbers fast.
@@ -110,14 +119,20 @@ def _find_nodes(texts: pa.Array) -> pa.Array:
 
 
 def _links(nodes: list[dict]) -> np.ndarray:
-    """(a, b, is a repetition) of neighbours, and of each token and its last repetition:
-    long series of repetitions are chains, not all pairs."""
-    last: dict[str, int] = {}
+    """(a, b, is a repetition) of neighbours and of repetitions.  A token is linked to the
+    first that repeats it and that a pattern found, or else to its last repetition: long
+    series of repetitions are stars or chains, not all pairs."""
+    found: dict[str, int] = {}
+    for i, n in enumerate(nodes):
+        if n["kind"] != NONE:
+            found.setdefault(n["same"], i)
+    last = dict(found)
     out = [(i - 1, i, 0) for i in range(1, len(nodes))]
     for i, n in enumerate(nodes):
-        if n["same"] in last:
+        if last.get(n["same"], i) != i:
             out.append((last[n["same"]], i, 1))
-        last[n["same"]] = i
+        if n["same"] not in found:
+            last[n["same"]] = i
     return np.array(out, np.int64).reshape(-1, 3)
 
 
@@ -158,28 +173,35 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     """
     rows = with_row_key(docs, id_col, text_col).select(ID_KEY, TEXT_KEY, F.arrow_udf(_find_nodes, NODES_TYPE)(text_col).alias("nodes")).checkpoint()
     each = rows.select(F.explode("nodes").alias("n")).groupBy("n.shape", "n.kind").agg(F.count("*").alias("n"))
-    counts: dict[str, list[float]] = {}
+    counts: dict[str, np.ndarray] = {}
+    matched = np.zeros(NONE + 1)
     for r in each.collect():  # a few dozen shapes
-        counts.setdefault(r["shape"], [0.5] * (NONE + 1))[r["kind"]] += r["n"]
-    shapes = {s: np.log(np.array(c) / sum(c)).tolist() for s, c in counts.items()}
+        labels = UNKNOWN if r["kind"] == NONE else np.eye(NONE + 1)[r["kind"]]
+        counts[r["shape"]] = counts.get(r["shape"], UNKNOWN) + r["n"] * labels
+        matched += r["n"] * labels * (r["kind"] != NONE)
+    shapes = {s: np.log(c / c.sum()).tolist() for s, c in counts.items()}
 
     @F.arrow_udf("array<long>")
     def agreement(nodes: pa.Array) -> pa.Array:
-        """Links and those of equal labels, for neighbours and for repetitions."""
+        """Links between tokens that patterns found, and those of equal labels, for
+        neighbours and for repetitions.  Matches that overlap are one token."""
         out = []
         for n in nodes.to_pylist():
             links, kinds = _links(n), np.array([x["kind"] for x in n])
+            starts, ends = np.array([x["start"] for x in n]), np.array([x["end"] for x in n])
+            a, b = links[:, :2].min(1), links[:, :2].max(1)
+            links = links[(kinds[a] != NONE) & (kinds[b] != NONE) & (starts[b] >= ends[a])]
             equal = links[kinds[links[:, 0]] == kinds[links[:, 1]]]
             out.append([int((x[:, 2] == k).sum()) for k in (0, 1) for x in (links, equal)])
         return pa.array(out, pa.list_(pa.int64()))
 
     linked = rows.where(F.size("nodes") > 1).select(agreement("nodes").alias("a"))
     sums = linked.agg(*[F.coalesce(F.sum(F.get("a", F.lit(i))), F.lit(0)) for i in range(4)]).first()
-    share = sum(map(np.array, counts.values()), np.zeros(NONE + 1))
-    chance = float(((share / max(1.0, share.sum())) ** 2).sum()) or 0.5
-    # How much likelier equal labels are than by chance, as log odds.
-    odds = [float(np.log((e + 1) / (n - e + 1) * (1 - chance) / chance)) if chance < 1 else 0.0 for n, e in ((sums[0], sums[1]), (sums[2], sums[3]))]
-    agree = (max(0.0, odds[0]), max(0.0, odds[1]))
+    near, near_equal, repeated, repeated_equal = sums
+    by_chance = near * float(((matched / max(1.0, matched.sum())) ** 2).sum())
+    # As log odds: how much likelier neighbours have equal labels than by chance, and repetitions than unequal ones.
+    odds = np.log((near_equal + 1) / (near - near_equal + 1) * (near - by_chance + 1) / (by_chance + 1))
+    agree = (float(np.clip(odds, 0.0, NEAR_MOST)), max(0.0, float(np.log((repeated_equal + REPEATED) / (repeated - repeated_equal + 1)))))
 
     @F.arrow_udf(SPANS_TYPE)
     def label(nodes: pa.Array) -> pa.Array:

@@ -76,3 +76,16 @@ def test_a_repeated_number_takes_the_label_of_its_full_form():
     shapes = {"2 -": [-6.0, -6.0, -6.0, -2.0, -0.2]}
     labels = personal_data.infer(nodes, shapes, (0.1, 5.0)).argmax(1).tolist()
     assert labels == [3, 3, personal_data.NONE]
+
+
+def test_repeated_numbers_are_found_however_many_others_there_are(spark):
+    # All numbers are made up for this test.
+    text = "Call 555 0175 557 or +1 (555) 017-5557. Again: 5550175557, order 2024010112, then 5550175557 and 5550175557."
+    others = [(i, f"Order {3_000_000_000 + 7919 * i} of {4_000_000_000 + 104_729 * i}") for i in range(1, 20_001)]
+    for more in ([], others):
+        docs = spark.createDataFrame([(0, text), *more], "doc_id long, text string")
+        spans = personal_data.find_personal_data(docs).where("size(spans) > 0").collect()
+        assert [r.doc_id for r in spans] == [0]
+        got = [(s.kind, text[s.start : s.end], s.found_by) for s in spans[0].spans]
+        plain = ("phone", "5550175557", "context")
+        assert got == [("phone", "555 0175 557", "context"), ("phone", "+1 (555) 017-5557", "pattern"), plain, plain, plain]
