@@ -61,13 +61,13 @@ def _fingerprint(texts: pa.Array) -> pa.Array:
     data, offsets = utf8(texts)
     for a, b in pieces(offsets):
         part, at = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-        for i, lanes in enumerate(_likeness(part, at).astype("<i2")):
+        for i, lanes in enumerate(_likeness(part, at).astype("<i4")):
             out.append(_exact(part[at[i] : at[i + 1]].tobytes()).tobytes() + lanes.tobytes())
     return pa.array(out, pa.binary())
 
 
 def fingerprint(text: str | Column) -> Column:
-    """The fingerprint of a text, in bytes: 8 lanes of 64 bits and 256 of 16 bits.
+    """The fingerprint of a text, in bytes: 8 lanes of 64 bits and 256 of 32 bits.
 
     Texts of the same paragraphs have equal fingerprints, whatever their order.
     Blank lines don't count; NULL, empty and blank texts have all lanes 0.
@@ -82,7 +82,7 @@ def _combined(sign: int) -> Column:
         for a, b in zip(left.to_pylist(), right.to_pylist()):
             halves = [
                 np.frombuffer(a[part], kind) + np.frombuffer(b[part], kind) * np.array(sign).astype(kind)
-                for part, kind in ((slice(EXACT_BYTES), "<u8"), (slice(EXACT_BYTES, None), "<i2"))
+                for part, kind in ((slice(EXACT_BYTES), "<u8"), (slice(EXACT_BYTES, None), "<i4"))
             ]
             out.append(b"".join(x.tobytes() for x in halves))
         return pa.array(out, pa.binary())
@@ -103,9 +103,9 @@ def without_paragraphs(fingerprints: str | Column, removed: str | Column) -> Col
 def _likeness_of(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(left.to_pylist(), right.to_pylist()):
-        x, y = (np.frombuffer(v, "<i2", offset=EXACT_BYTES).astype(np.int64) for v in (a, b))
-        size = int(x @ x + y @ y)
-        out.append(1.0 if a == b else max(0.0, 2.0 * int(x @ y) / size) if size else 0.0)
+        x, y = (np.frombuffer(v, "<i4", offset=EXACT_BYTES).astype(np.float64) for v in (a, b))
+        size = float(x @ x + y @ y)
+        out.append(1.0 if a == b else max(0.0, 2.0 * float(x @ y) / size) if size else 0.0)
     return pa.array(out, pa.float64())
 
 

@@ -165,3 +165,10 @@ def test_fingerprints_add_up_in_any_order(spark):
     ).first()
     assert r.order and r.added and r.removed and r.null_is_empty
     assert 0.65 < r.alike < 0.95 and r.unlike < 0.25
+
+
+def test_likeness_of_very_repetitive_texts(spark):
+    line, other = "the same few words again\n", "something else follows here\n"
+    df = spark.createDataFrame([(line * 40_000, line * 20_000 + other * 20_000)], "own string, changed string")
+    alike = df.select(multiset.likeness(multiset.fingerprint("own"), multiset.fingerprint("changed"))).first()[0]
+    assert 0.65 < alike < 0.95
