@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.config import scratch_path
-from lodestar.llm import decontaminate, licenses, mixing, personal_data, quality, sharding, simhash, token_files, toxicity
+from lodestar.llm import alignment, decontaminate, licenses, mixing, personal_data, quality, repetition, sharding, simhash, token_files, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -113,3 +113,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     machine = toxicity.train(docs, table(spark, folder, "labels").where(~held_out()))
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score(machine)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's tokens agree under two tokenizers, and with the links that
+    are usual in all documents."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = alignment.alignments(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    stored = scratch_path(spark, "alignment")
+    aligned.withColumn("groups_sha256", digest).drop("groups").write.parquet(stored)
+    aligned = spark.read.parquet(stored)
+    found = aligned.drop("pairs").join(alignment.link_statistics(aligned), "row", "left")
+    numbers = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return found.select("doc_id", "n_a", "n_b", "n_groups", *numbers, "groups_sha256")
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are long enough and don't repeat themselves too much."""
+    found = table(spark, folder, "documents").select("doc_id", repetition.repetition("text").alias("found"))
+    failed = (F.col("found.n_words") < 10) | (100 * F.col("found.n_repeat_words") > 20 * F.col("found.n_words"))
+    counts = [f"found.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return found.select("doc_id", *counts, failed.alias("base_failed"), (~failed & repetition.passes("found")).alias("kept"))
