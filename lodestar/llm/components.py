@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SALTS = 16
+
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node that has a link; component is its smallest
@@ -13,7 +15,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Every round, each node takes the smallest label among its neighbours, and then its
     label's own label, so that labels travel twice as far each time.  A label can be
     shared by most nodes: labels are therefore made distinct before they are looked up,
-    and only those that change are joined back.  Each round's labels are checkpointed.
+    and only those that change are joined back, in ``SALTS`` copies, so that the nodes of a
+    label are spread over as many tasks.  Each round's labels are checkpointed.
     """
     both = links.select(F.col(a).alias("node"), F.col(b).alias("other"))
     both = both.union(both.select("other", "node")).where("node <> other").distinct().checkpoint()
@@ -28,9 +31,11 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         moved = moved.checkpoint()
         used = moved.select(F.col("component").alias("label")).distinct()
         jumps = used.join(moved.select(F.col("node").alias("label"), F.col("component").alias("further")), "label")
-        jumps = jumps.where("further < label")
+        jumps = jumps.where("further < label").withColumn("j_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salt = F.pmod(F.xxhash64("node"), F.lit(SALTS))
         step = (
-            moved.join(jumps, F.col("component") == F.col("label"), "left")
+            moved.withColumn("salt", salt)
+            .join(jumps, (F.col("component") == F.col("label")) & (F.col("salt") == F.col("j_salt")), "left")
             .select("node", "was", F.coalesce("further", "component").alias("component"))
             .checkpoint()
         )

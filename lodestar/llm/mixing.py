@@ -1,11 +1,12 @@
 """Mixing document sources to target weights with a low-discrepancy schedule.
 
-The mix is a row of slots of equally many words.  Slot i draws its source by the i-th
-point of the golden-ratio sequence, looked up in the sources' cumulative targets; these
-points are spread so evenly that every stretch of the mix holds the sources in nearly
-their right proportions.  A source's documents are shuffled, laid end to end and cut
-into blocks of the same length; its r-th slot takes its r-th block.  A source that must
-give more than it has starts over.
+The mix is a row of slots of about equally many words.  Slot i draws its source by the
+i-th point of the golden-ratio sequence, looked up in the sources' cumulative targets;
+these points are spread so evenly that every stretch of the mix holds the sources in
+nearly their right proportions.  A source too small for a slot of its own gets one at the
+end.  A source's documents are shuffled, laid end to end up to its target, and cut into as
+many blocks of equal length as it has slots; its r-th slot takes its r-th block.  A source
+that must give more than it has starts over.
 
 Everything is a join, a sort or a sum over narrow rows; texts are read once, to count
 their words.
@@ -13,7 +14,7 @@ their words.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.rows import ID_KEY, TEXT_KEY, join_rows, running_totals, with_row_key
@@ -58,9 +59,12 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     share = targets.where("high > low").select("source_no", (F.col("low") / total).alias("low"), (F.col("high") / total).alias("high"))
     last_cell = F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1))
     cells = share.withColumn("cell", F.explode(F.sequence(F.floor(F.col("low") * CELLS), last_cell)))
-    drawn = slots.join(cells, "cell").where("point >= low and point < high").select("slot", "source_no")
+    drawn = slots.join(cells, "cell").where("point >= low and point < high").select("slot", "source_no").checkpoint()
+    left_out = share.join(drawn.select("source_no").distinct(), "source_no", "left_anti")
+    last = F.row_number().over(Window.orderBy("source_no")) + F.lit(round(total / block_words) - 1)  # one row per source
+    drawn = drawn.unionByName(left_out.select(last.cast("long").alias("slot"), "source_no"))
     # Slots are ranked within chunks, so that a source with most of them is no single group.
-    drawn = drawn.withColumn("chunk", F.shiftright("slot", CHUNK_BITS)).checkpoint()
+    drawn = drawn.withColumn("chunk", F.shiftright("slot", CHUNK_BITS))
     earlier = Window.partitionBy("source_no").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     chunks = drawn.groupBy("source_no", "chunk").agg(F.count("*").alias("n"))
     chunks = chunks.select("source_no", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
@@ -93,14 +97,28 @@ def _shares(
     units = running_totals(units, order, {"at": F.col("size") * F.col("copies")}).withColumn("at", F.col("at") - F.col("source_start"))
     units = units.checkpoint()
 
+    slots = schedule(targets, block_words).checkpoint()
+    # The first ``longer`` blocks of a source have ``length`` + 1 words, the others ``length``.
+    blocks = targets.join(slots.groupBy("source_no").agg(F.count("*").alias("n")), "source_no")
+    blocks = blocks.withColumn("upto", F.greatest(F.round("target").cast("long"), F.lit(1)))
+    blocks = blocks.select("source_no", "upto", F.expr("upto div n").alias("length"), F.expr("upto % n").alias("longer"))
+
     rounds = F.explode(F.sequence(F.lit(0), F.lit(most - 1)))
-    laid = units.where("size > 0").select("source_no", "at", (F.col("size") * F.col("copies")).alias("length"), "source_size", rounds.alias("round"))
-    laid = laid.withColumn("first", F.col("at") + F.col("round") * F.col("source_size")).withColumn("end", F.col("first") + F.col("length"))
-    block = F.explode(F.sequence(F.expr(f"first div {block_words}"), F.expr(f"(end - 1) div {block_words}")))
-    laid = laid.select("source_no", "at", "first", "end", block.alias("block"))
-    part = F.least("end", (F.col("block") + 1) * block_words) - F.greatest("first", F.col("block") * block_words)
+    laid = units.where("size > 0").select("source_no", "at", (F.col("size") * F.col("copies")).alias("words"), "source_size", rounds.alias("round"))
+    laid = laid.withColumn("first", F.col("at") + F.col("round") * F.col("source_size")).join(blocks, "source_no").where("first < upto")
+    laid = laid.withColumn("end", F.least(F.col("first") + F.col("words"), "upto"))
+
+    def block_of(word: str) -> str:
+        return f"if({word} < longer * (length + 1), {word} div (length + 1), longer + ({word} - longer * (length + 1)) div greatest(length, 1))"
+
+    def start_of(block: str) -> Column:
+        return F.expr(f"({block}) * length + least({block}, longer)")
+
+    block = F.explode(F.sequence(F.expr(block_of("first")), F.expr(block_of("(end - 1)"))))
+    laid = laid.select("source_no", "at", "first", "end", "length", "longer", block.alias("block"))
+    part = F.least("end", start_of("block + 1")) - F.greatest("first", start_of("block"))
     taken = (
-        laid.join(schedule(targets, block_words), ["source_no", "block"])
+        laid.join(slots, ["source_no", "block"])
         .groupBy("source_no", "at")
         .agg(F.sum(part).alias("taken"), F.min("slot").alias("first_slot"))
         .withColumn("some", F.lit(True))
@@ -121,7 +139,8 @@ def mix_shares(
     sources are left out.  The mix has ``amount`` times all words of ``docs``, and takes
     no document more than ``most`` times.  Returns per row its id, ``size`` (words apart
     by ASCII white space; 0 for NULL), ``source_size``, ``target``, ``taken`` and
-    ``first_slot``, where in the mix the document first appears (NULL if nowhere).  Rows
+    ``first_slot``, where in the mix the document first appears (NULL if nowhere).  However
+    small a source is, the mix takes its target, rounded to words and at least one.  Rows
     alike in id, text and source share alike.  The same input gives the same mix.
     """
     rows, units = _shares(docs, weights, amount, most, block_words, seed, id_col, text_col, source_col)
@@ -134,11 +153,16 @@ def mixed_documents(
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
 ) -> DataFrame:
     """``docs`` with each row as often as the mix takes it; documents of which it takes
-    less than half, and those without words, are left out."""
+    less than half, and those without words, are left out.  A source whose documents would
+    all be left out keeps the one that comes first in the mix."""
     rows, units = _shares(docs, weights, amount, most, block_words, seed, id_col, text_col, source_col)
     sizes = rows.select(ID_KEY, TEXT_KEY, "source", "size").distinct()
     times = join_rows(units, sizes, "inner", (ID_KEY, TEXT_KEY, "source")).where("size > 0")
-    times = times.select(ID_KEY, TEXT_KEY, F.col("source").alias(SOURCE), F.round(F.col("taken") / F.col("size")).cast("int").alias(SIZE))
+    key = (ID_KEY, TEXT_KEY, F.col("source").alias(SOURCE))
+    times = times.select(*key, F.round(F.col("taken") / F.col("size")).cast("int").alias(SIZE), "first_slot").checkpoint()
+    first = F.min(F.when(F.col("first_slot").isNotNull(), F.struct("first_slot", ID_KEY, TEXT_KEY)))
+    lost = times.groupBy(SOURCE).agg(F.max(SIZE).alias(SIZE), first.alias("first")).where(f"{SIZE} = 0 and first is not null")
+    times = times.drop("first_slot").unionByName(lost.select("first.*", SOURCE, F.lit(1).alias(SIZE)).drop("first_slot"))
     keyed = with_row_key(docs, id_col, text_col).withColumn(SOURCE, F.col(source_col))
     found = join_rows(keyed, times.where(f"{SIZE} > 0"), "inner", (ID_KEY, TEXT_KEY, SOURCE))
     return found.withColumn(SIZE, F.explode(F.sequence(F.lit(1), SIZE))).select(*docs.columns)

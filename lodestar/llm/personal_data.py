@@ -2,11 +2,12 @@
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.  They
 miss other spellings of the same data, such as a phone number repeated without its
-country code.  So every number or address in a document becomes a node of a conditional
-random field with a label (a kind, or none).  A node's shape favours some labels;
-neighbours, and tokens that repeat each other at any distance, favour equal ones.
-Loopy message passing spreads the evidence, and nodes that it labels are added to the
-patterns' spans.  The field's weights are counted over all documents.  What the patterns
+country code, or an address written as 'ann (at) example (dot) org'.  So every number or
+address in a document becomes a node of a conditional random field with a label (a kind,
+or none).  A node's shape favours some labels; neighbours, and tokens that repeat each
+other at any distance, favour equal ones.  Loopy message passing spreads the evidence.
+Nodes that it labels are added to the patterns' spans if they repeat one of these: a shape
+alone proves nothing.  The field's weights are counted over all documents.  What the patterns
 miss counts there as unknown, not as no personal data, so that a label doesn't depend on
 how many other numbers the documents hold.
 """
@@ -39,9 +40,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-#: Other numbers of seven digits or more, and other tokens around an @.
+#: Other numbers of seven digits or more, and what follows the name in an address that is spelled out.
 NUMBER = re.compile(r"(?<![0-9])\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
-ADDRESS = re.compile(r"@[A-Za-z0-9.-]+")
+SPELLED = re.compile(r" ?[(\[] ?at ?[)\]] ?[a-z0-9-]+(?:(?:\.| ?[(\[] ?dot ?[)\]] ?)[a-z0-9-]+)+", re.I)
 
 NODE = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.int32(), "shape": pa.string(), "same": pa.string()})
 NODES_TYPE = "array<struct<start:long,end:long,kind:int,shape:string,same:string>>"
@@ -85,8 +86,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 def _describe(text: str) -> tuple[str, str]:
     """A token's shape, and what tokens that repeat it have in common."""
-    if "@" in text:
-        return "@", text.lower().split(".com")[0].split("@")[0] + "@"
+    if re.search("[@A-Za-z]", text):
+        plain = re.sub(r" ?[(\[] ?dot ?[)\]] ?", ".", re.sub(r" ?[(\[] ?at ?[)\]] ?", "@", text.lower()))
+        return "@", plain
     digits = re.sub("[^0-9]", "", text)
     marks = "".join(m for m in " (.-" if m in text)
     return f"{len(digits) // 4}{marks}", digits[-10:]
@@ -101,7 +103,7 @@ def _nodes(text: str) -> list[dict]:
         taken = np.stack([taken[:, 0], np.maximum.accumulate(taken[:, 1])])
     out = [(s, e, k) for s, e, k in base]
     others = [(m.start(), m.end()) for m in NUMBER.finditer(text)]
-    others += [(_local_start(text, m.start(), 0), m.end()) for m in ADDRESS.finditer(text)]
+    others += [(_local_start(text, m.start(), 0), m.end()) for m in SPELLED.finditer(text)]
     for start, end in others:
         before = np.searchsorted(taken[0], end) - 1 if len(taken) else -1
         if before < 0 or taken[1][before] <= start:
@@ -114,7 +116,7 @@ def _nodes(text: str) -> list[dict]:
 
 
 def _find_nodes(texts: pa.Array) -> pa.Array:
-    some = pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False).to_pylist()
+    some = pc.fill_null(pc.match_substring_regex(texts, r"[0-9@]|[(\[] ?[Aa][Tt]"), False).to_pylist()
     return pa.array([_nodes(t.as_py()) if x else [] for t, x in zip(texts, some)], pa.list_(NODE))
 
 
@@ -208,8 +210,10 @@ def find_personal_data(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
         out = []
         for n in nodes.to_pylist():
             kinds = [x["kind"] for x in n]
-            if NONE in kinds and len(set(kinds)) > 1:  # else there is nothing to spread
-                kinds = infer(n, shapes, agree).argmax(1).tolist()
+            repeated = {x["same"] for x in n if x["kind"] != NONE}
+            if any(x["kind"] == NONE and x["same"] in repeated for x in n):  # else there is nothing to add
+                inferred = infer(n, shapes, agree).argmax(1).tolist()
+                kinds = [i if k == NONE and x["same"] in repeated else k for k, i, x in zip(kinds, inferred, n)]
             spans = [
                 {"kind": KINDS[k], "start": x["start"], "end": x["end"], "found_by": "context" if x["kind"] == NONE else "pattern"}
                 for k, x in zip(kinds, n)

@@ -15,8 +15,9 @@ def labelled_sample(
     same.  Labels other than 0 and 1 and ids without a document are left out.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("__id"), F.col(label).cast("double").alias("label")
+        F.col(id_col).alias("__id"), F.col(label).cast("double").alias("__label")
     )
-    known = known.groupBy("__id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("__id"), "__id").limit(max_rows)
+    known = known.groupBy("__id").agg(F.max("__label").alias("__label")).orderBy(F.xxhash64("__id"), "__id").limit(max_rows)
     found = docs.join(F.broadcast(known), F.col(id_col) == F.col("__id"))  # at most max_rows
-    return found.select("__id", F.col("__id").alias("id"), "label", features.alias("features")).dropDuplicates(["id"]).drop("__id", "id")
+    found = found.select("__id", F.col("__label").alias("label"), features.alias("features"))
+    return found.dropDuplicates(["__id"]).drop("__id")

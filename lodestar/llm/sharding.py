@@ -74,8 +74,8 @@ def hilbert_shards(
     (from 0) and ``slot`` (the row's place in its shard, from 0 without gaps).
 
     The curve runs through ``dimensions`` and the size.  Shards differ in bytes by no
-    more than their largest group of equal texts; such a group takes its smallest
-    metadata.  NULL texts count as empty, and NULLs in any column sort first.  Existing
+    more than their largest group of equal texts: groups stay whole, even one larger than a
+    shard, which then makes the shards uneven.  A group takes its smallest metadata.  NULL texts count as empty, and NULLs in any column sort first.  Existing
     columns named like the new ones are replaced.
     """
     size = F.octet_length(F.coalesce(text_col, F.lit(""))).cast("long") + 1
@@ -92,6 +92,7 @@ def hilbert_shards(
     axes = [*names.values(), "__size"]
     groups = _coordinates(groups.checkpoint(), axes, BITS)
     groups = groups.select(TEXT_KEY, "bytes", hilbert_index([F.col(f"{a}_range") for a in axes]).alias("curve"))
+    groups = groups.checkpoint()  # sorting reads its rows twice
     groups = running_totals(groups, [F.col("curve"), F.col(TEXT_KEY)], {"before": F.col("bytes")})
     total = units.agg(F.sum(F.col("size") * F.col("copies"))).first()[0] or 1
     shard = F.floor((F.col("before") + F.col("bytes") / 2) * shards / total).cast("int")

@@ -71,7 +71,10 @@ def links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         raise ValueError(f"max_bits must be even, not {max_bits}")
     flips = [sum(1 << b for b in bits) for r in range(max_bits // 2 + 1) for bits in combinations(range(64), r)]
     signed = [f - (1 << 64) if f >> 63 else f for f in flips]
-    ball = fingerprints.select("fingerprint", F.explode(F.lit(signed).cast("array<long>")).alias("flip")).select(
+    # Each value becomes many rows: spread the values over all tasks first.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    ball = values.select("fingerprint", F.explode(F.lit(signed).cast("array<long>")).alias("flip")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("near")
     )
     met = ball.select("fingerprint", F.min("fingerprint").over(Window.partitionBy("near")).alias("a"))

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lodestar.llm import personal_data, quality, toxicity
+from lodestar.llm import personal_data, quality, samples, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +89,34 @@ def test_repeated_numbers_are_found_however_many_others_there_are(spark):
         got = [(s.kind, text[s.start : s.end], s.found_by) for s in spans[0].spans]
         plain = ("phone", "5550175557", "context")
         assert got == [("phone", "555 0175 557", "context"), ("phone", "+1 (555) 017-5557", "pattern"), plain, plain, plain]
+
+
+def test_context_adds_repetitions_only(spark):
+    # All names, numbers and addresses are made up for this test.
+    card, wrong = "4111 1111 1111 1111", "4111 1111 1111 1112"  # the second fails the card test
+    texts = {
+        "both kinds": "Call +41 11 1111 1111. " + f"Card {card}. " * 12,
+        "shapes": f"{card} and {wrong}, " * 3 + "4222 2222 2222 2222",
+        "spelled": "Ann.Lee@example.org wrote; ann.lee (at) example (dot) org and bob [at] example.com read it. ann.lee@example.com",
+        "alone": "bob (at) example (dot) org",
+    }
+    docs = spark.createDataFrame([(n, t, "x") for n, t in texts.items()] * 2, "doc_id string, text string, spans string")
+    got = {}
+    for r in personal_data.find_personal_data(docs).collect():
+        found = [(s.kind, texts[r.doc_id][s.start : s.end], s.found_by) for s in r.spans]
+        assert got.setdefault(r.doc_id, found) == found
+    assert got == {
+        "both kinds": [("phone", "+41 11 1111 1111", "pattern"), *[("card", card, "pattern")] * 12],
+        "shapes": [("card", card, "pattern")] * 3,
+        "spelled": [
+            ("email", "Ann.Lee@example.org", "pattern"), ("email", "ann.lee (at) example (dot) org", "context"), ("email", "ann.lee@example.com", "pattern"),
+        ],
+        "alone": [],
+    }
+
+
+def test_documents_may_have_columns_named_like_the_labels(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "own", i) for i in range(6)], "doc_id long, text string, label string, quality int")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, None), (9, 1), (0, 1)], "doc_id long, quality int")
+    got = samples.labelled_sample(docs, labels, "quality", F.col("text"), 10).collect()
+    assert sorted((r.label, r.features) for r in got) == [(0.0, "text 1"), (1.0, "text 0")]

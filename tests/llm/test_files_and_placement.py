@@ -67,7 +67,7 @@ def test_mix_meets_targets_and_is_repeatable(spark, docs):
     rows = mix.collect()
     assert len(rows) == docs.count() and all(0 <= r.taken <= 2 * r["size"] for r in rows)
     for (size, target), group in itertools.groupby(sorted(rows, key=lambda r: (r.source_size, r.target)), key=lambda r: (r.source_size, r.target)):
-        assert sum(r.taken for r in group) == pytest.approx(target, abs=40), size
+        assert sum(r.taken for r in group) == pytest.approx(target, abs=40), size  # copies share alike, rounded down
     again = mixing.mix_shares(docs.repartition(7), weights, amount=1.5, block_words=8)
     assert sorted(map(str, again.collect())) == sorted(map(str, rows))
     out = mixing.mixed_documents(docs, weights, amount=1.5, block_words=8)
@@ -75,6 +75,21 @@ def test_mix_meets_targets_and_is_repeatable(spark, docs):
     assert mixing.mix_shares(docs.limit(0), weights).isEmpty()
 
 
+def test_mix_loses_no_small_source(spark):
+    rows = [(i, "word " * 50, "large") for i in range(400)] + [(900, "one", "1"), (901, "word " * 60, "60"), (902, "word " * 120, "120")]
+    small = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    even = small.select("source").distinct().withColumn("weight", F.lit(1.0))
+    for seed in range(3):
+        got = mixing.mix_shares(small, even, amount=1.0, seed=seed).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+        assert {round(r.target): r.taken for r in got} == {2: 2, 120: 120, 240: 240, 19819: 19819}
+    # A large weight elsewhere leaves less than half of the only document, which is kept.
+    uneven = even.withColumn("weight", F.when(F.col("source") == "large", 1000.0).otherwise(1.0))
+    kept = mixing.mixed_documents(small, uneven, amount=0.5).select("source").distinct().collect()
+    assert {r.source for r in kept} == {"large", "1", "60", "120"}
+    few = mixing.mix_shares(small.where("doc_id = 900"), even, amount=1.0).first()
+    assert few.taken == 1 and few.first_slot == 0
+
+
 def test_hilbert_curve_moves_one_step_at_a_time(spark):
     for n, bits in ((2, 3), (3, 2)):
         points = list(itertools.product(range(1 << bits), repeat=n))
