@@ -7,13 +7,14 @@ A row holds from ``valid_from`` (NULL: from the beginning) until just before ``v
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lodestar.plans import star
+from lodestar.plans.erasure import without_erased
 from lodestar.sinks.tables import replace_contents
 
 Sources = Mapping[str, DataFrame]
@@ -40,35 +41,72 @@ def customer_versions(src: Sources) -> DataFrame:
 
 def _periods(versions: DataFrame) -> DataFrame:
     """Joins successive versions of equal names to one row and closes all but the last.
-    Rows marked ``stored`` come first and keep their start."""
-    by_time = Window.partitionBy("customer_id").orderBy(F.desc("stored"), F.asc_nulls_first("valid_from"))
-    names = F.struct("firstname", "middlename", "lastname")
+
+    Of versions that begin at the same time the one of latest ``version`` counts.  Where
+    ``whole`` is true, a customer's first version holds from the beginning.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("valid_from"), F.asc_nulls_first("version"))
+    rows = versions.withColumn("next", F.lead("valid_from").over(by_time))
+    rows = rows.where(F.col("next").isNull() | F.col("valid_from").isNull() | (F.col("next") > F.col("valid_from"))).drop("next")
     first = F.row_number().over(by_time) == 1
-    rows = versions.withColumns({"first": first, "changed": first | ~names.eqNullSafe(F.lag(names).over(by_time))})
-    rows = rows.where("changed").withColumn("valid_from", F.when(F.col("stored") | ~F.col("first"), F.col("valid_from")))
-    return rows.withColumn("valid_to", F.lead("valid_from").over(by_time)).drop("stored", "first", "changed")
+    rows = rows.withColumns({"first": first, "changed": first | ~_names().eqNullSafe(F.lag(_names()).over(by_time))}).where("changed")
+    rows = rows.withColumn("valid_from", F.when(~(F.col("first") & F.col("whole")), F.col("valid_from")))
+    return rows.withColumn("valid_to", F.lead("valid_from").over(by_time)).drop("version", "whole", "first", "changed")
+
+
+def _names() -> F.Column:
+    return F.struct("person_id", "firstname", "middlename", "lastname", "person_description")
+
+
+def merged_periods(history: DataFrame) -> DataFrame:
+    """``history`` with adjoining rows of equal names joined to one."""
+    by_time = Window.partitionBy("customer_id").orderBy(F.asc_nulls_first("valid_from"))
+    adjoins = F.coalesce(F.lag("valid_to").over(by_time) == F.col("valid_from"), F.lit(False)) & _names().eqNullSafe(F.lag(_names()).over(by_time))
+    runs = history.withColumn("begins", (~adjoins).cast("int")).withColumn("run", F.sum("begins").over(by_time))
+    same = [c for c in history.columns if c not in ("valid_from", "valid_to")]
+    ends = [F.when(~F.bool_or(F.col(c).isNull()), value(c)).alias(c) for c, value in (("valid_from", F.min), ("valid_to", F.max))]
+    return runs.groupBy(*same, "run").agg(*ends).select(*history.columns)
 
 
 def customer_history(src: Sources) -> DataFrame:
     """The whole history, as far as the sources' archive goes back."""
-    return _periods(customer_versions(src).withColumn("stored", F.lit(False)))
+    return _periods(customer_versions(src).withColumns({"version": F.col("valid_from"), "whole": F.lit(True)}))
 
 
-def updated_history(history: DataFrame, src: Sources) -> DataFrame:
+def updated_history(history: DataFrame, src: Sources, now: dt.datetime | None = None) -> DataFrame:
     """``history`` with the changes that came after each customer's current row.
 
     Closed rows stay as they are, current rows get at most a ``valid_to``, and without
-    changes nothing differs.  The archive need only reach back to the last update.
+    changes nothing differs.  The archive need only reach back to the last update.  Special
+    cases: a customer that moves to another person changes names when its own row was
+    modified; a name that only arrives after its customer replaces the nameless row; and
+    ``now`` (default: the current time) closes the names of customers and persons that are
+    gone from the sources.
     """
-    current = history.where(F.col("valid_to").isNull()).drop("valid_to")
-    known = current.select(F.col("customer_id").alias("k_id"), F.coalesce("valid_from", F.lit("0001-01-01").cast("timestamp_ntz")).alias("k_from"))
-    seen = (F.col("customer_id") == F.col("k_id")) & (F.coalesce("valid_from", "k_from") <= F.col("k_from"))
-    later = customer_versions(src).join(known, seen, "left_anti")
-    rows = current.withColumn("stored", F.lit(True)).unionByName(later.withColumn("stored", F.lit(False)))
-    return history.where(F.col("valid_to").isNotNull()).unionByName(_periods(rows))
+    now = F.lit(now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    accounts = src["sales_customer"].select(F.col("CustomerID").alias("k_id"), F.coalesce("PersonID", F.lit(0)).alias("k_person"), F.col("ModifiedDate").alias("k_moved"))
+    current = history.where(F.col("valid_to").isNull()).join(accounts, F.col("customer_id") == F.col("k_id"), "left")
+    gone = F.col("k_id").isNull()
+    named = ~F.col("person_description").startswith(" - ")
+    moved = F.when(named & (F.col("k_person") != F.col("person_id")), F.greatest("k_moved", "valid_from")).alias("k_moved")
+    known = current.where(~gone).select("k_id", named.alias("k_named"), F.col("valid_from").alias("k_from"), moved)
+
+    # Versions count from the current row's start on; one that began before holds from there.
+    lost = F.col("k_named") & F.col("person_description").startswith(" - ")
+    since = F.coalesce("k_moved", F.when(lost, F.greatest(now, "k_from")), "k_from")
+    later = customer_versions(src).join(known, F.col("customer_id") == F.col("k_id"), "left")
+    later = later.withColumns({"version": F.col("valid_from"), "whole": since.isNull(), "valid_from": F.greatest("valid_from", since)})
+    stored = current.where(~gone & named).withColumns({"version": F.lit(None).cast("timestamp_ntz"), "whole": F.lit(False)})
+    columns = [*history.drop("valid_to").columns, "version", "whole"]
+    return (
+        history.where(F.col("valid_to").isNotNull())
+        .unionByName(current.where(gone).withColumn("valid_to", now).select(history.columns))
+        .unionByName(_periods(stored.select(columns).unionByName(later.select(columns))))
+    )
 
 
-def refresh_customer_history(spark: SparkSession, src: Sources, table: str, staging_dir: str) -> None:
+def refresh_customer_history(spark: SparkSession, src: Sources, table: str) -> None:
     """Bring the stored history up to date; the first run, on a missing table, fills it."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({HISTORY_DDL}) USING parquet")
-    replace_contents(spark, table, updated_history(spark.table(table), src), f"{staging_dir}/{uuid.uuid4().hex}")
+    src = without_erased(spark, src, table.rpartition(".")[0] or spark.catalog.currentDatabase())
+    replace_contents(spark, table, updated_history(spark.table(table), src))

@@ -1,21 +1,22 @@
 """Warehouse refresh jobs for the sales star.
 
 Targets are existing tables in a Spark database (``create_star_tables`` creates them
-when missing).  Every job computes its results and writes them completely to a
-staging folder before it touches a target; publishing then points each target at its
-staged files, keeping the table definitions.  A failing source, model or publish
-therefore leaves every target as it was.  So do sources whose columns differ from
-their declared schemas: the load stops before it stages anything.
-
-``refresh_star`` records its progress in a small journal beside the staged data.
-When a run stops midway (a lost driver, a killed job), a call with the same run id
-keeps what it had staged, and publishes only what is still unpublished, so the
-warehouse ends as after one clean refresh.  Any other call starts afresh.
+when missing).  Every job computes its results and writes them completely, as new
+versions, before it touches a target; publishing then points each target at its version,
+keeping the table definitions.  A failing source, model or publish therefore leaves every
+target as it was.  So do sources whose columns differ from their declared schemas: the
+load stops before it writes anything.  People who asked to be erased
+(``lodestar.plans.erasure``) are left out of every load.
+
+The names of ``refresh_star``'s versions tell its run.  When a run stops midway (a lost
+driver, a killed job), a call with the same run id keeps what it had staged, and publishes
+only what is still unpublished, so the warehouse ends as after one clean refresh.  Once a
+run has finished, a call with its id starts afresh, so a scheduler may always use one id.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import hashlib
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -24,10 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lodestar.plans import star
+from lodestar.plans.erasure import without_erased
 from lodestar.plans.quality import assert_source_schemas
 from lodestar.sinks.jdbc import replace_at_once
-from lodestar.sinks.tables import publish, replace_contents, stage_contents
-from lodestar.sources.files import list_names, write_bytes
+from lodestar.sinks.tables import find_versions, is_published, publish, replace_contents, stage_contents
 
 Sources = Mapping[str, DataFrame]
 StepHook = Callable[[str, str], None]
@@ -72,7 +73,6 @@ def refresh_dimensions(
     spark: SparkSession,
     src: Sources,
     database: str,
-    staging_dir: str,
     only: Iterable[str] | None = None,
     parallelism: int = 4,
 ) -> DataFrame:
@@ -88,19 +88,22 @@ def refresh_dimensions(
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}; choose among {list(star.DIMENSIONS)}")
     assert_source_schemas(spark, src)
-    run = uuid.uuid4().hex
-    paths = {t: f"{staging_dir}/{run}/{t}" for t in chosen}
-    _run_all(lambda t: stage_contents(spark, f"{database}.{t}", MODELS[t](src), paths[t]), chosen, parallelism)
+    src, staged = without_erased(spark, src, database), {}
+
+    def stage_one(t: str) -> None:
+        staged[t] = stage_contents(spark, f"{database}.{t}", MODELS[t](src))
+
+    _run_all(stage_one, chosen, parallelism)
     for t in chosen:
-        publish(spark, f"{database}.{t}", paths[t])
+        publish(spark, f"{database}.{t}", staged[t])
     return table_counts(spark, database, chosen)
 
 
-def refresh_facts(spark: SparkSession, src: Sources, database: str, staging_dir: str) -> DataFrame:
+def refresh_facts(spark: SparkSession, src: Sources, database: str) -> DataFrame:
     """Reload the sales fact; reruns give the same table, and a failed run keeps the
     previous rows.  Returns the table as read back."""
     assert_source_schemas(spark, src)
-    replace_contents(spark, f"{database}.{FACT}", star.fact_sales(src), f"{staging_dir}/{uuid.uuid4().hex}")
+    replace_contents(spark, f"{database}.{FACT}", star.fact_sales(src))
     return spark.table(f"{database}.{FACT}")
 
 
@@ -117,29 +120,6 @@ def load_star_to_database(
         replace_at_once(MODELS[t](src), url, t, f"{t}{staging_suffix}", options)
 
 
-# --------------------------------------------------------------------------- journal
-#
-# The journal is a folder of empty marker files, one per event, named
-# ``<run>/<sequence>.<event>.<table>``.  Writing a marker is a single small file
-# write from the driver, so recording progress costs no Spark job.
-
-
-def _journal(staging_dir: str) -> str:
-    return f"{staging_dir}/_journal"
-
-
-def _record(staging_dir: str, run_id: str, event: str, table: str) -> None:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    write_bytes(f"{_journal(staging_dir)}/{run_id}/{stamp}.{event}.{table}", b"")
-
-
-def _progress(staging_dir: str, run_id: str) -> tuple[set[str], set[str]]:
-    """The tables that a run has staged and published so far."""
-    events = [name.split(".", 2)[1:] for name in list_names(f"{_journal(staging_dir)}/{run_id}")]
-    staged, published = ({t for event, t in events if event == kind} for kind in ("staged", "published"))
-    return staged, published
-
-
 def _run_all(step: Callable[[str], None], tables: list[str], parallelism: int) -> None:
     """Run ``step`` for every table, up to ``parallelism`` at a time; the first
     failure is raised once all started steps have ended."""
@@ -155,11 +135,25 @@ def _run_all(step: Callable[[str], None], tables: list[str], parallelism: int) -
             raise e
 
 
+def _unfinished(spark: SparkSession, database: str, run_id: str) -> tuple[str, dict[str, str]]:
+    """The name of the run to go on with, and the versions that it has staged by table.
+    Runs of one id are numbered; publishing the fact finishes one."""
+    tag = hashlib.sha256(run_id.encode()).hexdigest()[:12]
+    found: dict[int, dict[str, str]] = {}
+    for version in find_versions(spark, database, f"__{tag}_"):
+        table, rest = version.split(".")[1].split("__")
+        found.setdefault(int(rest.split("_")[1]), {})[table] = version
+    number = max(found, default=1)
+    staged = found.get(number, {})
+    if FACT in staged and is_published(spark, staged[FACT]):
+        number, staged = number + 1, {}
+    return f"{tag}_{number}", staged
+
+
 def refresh_star(
     spark: SparkSession,
     src: Sources,
     database: str,
-    staging_dir: str,
     on_step: StepHook | None = None,
     parallelism: int = 4,
     run_id: str | None = None,
@@ -176,24 +170,21 @@ def refresh_star(
     Returns (table_name, row_count) of the seven tables after the run.
     """
     assert_source_schemas(spark, src)
-    run_id = run_id or uuid.uuid4().hex
-    staged_done, published_done = _progress(staging_dir, run_id)
+    src = without_erased(spark, src, database)
+    run, staged = _unfinished(spark, database, run_id or uuid.uuid4().hex)
+    published = {t for t, version in staged.items() if is_published(spark, version)}
     hook = on_step or (lambda event, table: None)
-    paths = {t: f"{staging_dir}/{run_id}/{t}" for t in STAR_TABLES}
 
     def stage_one(t: str) -> None:
-        stage_contents(spark, f"{database}.{t}", MODELS[t](src), paths[t])
-        _record(staging_dir, run_id, "staged", t)
+        staged[t] = stage_contents(spark, f"{database}.{t}", MODELS[t](src), run)
         hook("staged", t)
 
     def publish_one(t: str) -> None:
-        publish(spark, f"{database}.{t}", paths[t])
-        _record(staging_dir, run_id, "published", t)
+        publish(spark, f"{database}.{t}", staged[t])
         hook("published", t)
 
     # The fact first: it is the longest job, and the dimensions fill in around it.
-    _run_all(stage_one, [t for t in (FACT, *star.DIMENSIONS) if t not in staged_done], parallelism)
-    _run_all(publish_one, [t for t in star.DIMENSIONS if t not in published_done], parallelism)
-    if FACT not in published_done:
-        publish_one(FACT)
+    _run_all(stage_one, [t for t in (FACT, *star.DIMENSIONS) if t not in staged], parallelism)
+    _run_all(publish_one, [t for t in star.DIMENSIONS if t not in published], parallelism)
+    publish_one(FACT)
     return table_counts(spark, database, STAR_TABLES)

@@ -3,13 +3,12 @@ current from a watermark, and the customer dimension merged instead of reloaded.
 
 Parquet tables cannot update rows in place, so each merge computes the new contents
 (one full outer join of target and batch on the key, with no window over the target),
-writes them to a new folder, and then points the target at it.
+writes them beside it, and then points the target at them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,12 +39,10 @@ def merge_newer(target: DataFrame, batch: DataFrame, key: str, version: str) ->
     return joined.select(*[F.when(take_batch, F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in cols])
 
 
-def upsert_table(
-    spark: SparkSession, table: str, batch: DataFrame, key: str, version: str, staging_dir: str, run_name: str
-) -> None:
-    """Merge ``batch`` into the keyed ``table`` (see ``merge_newer``) through staging."""
+def upsert_table(spark: SparkSession, table: str, batch: DataFrame, key: str, version: str) -> None:
+    """Merge ``batch`` into the keyed ``table`` (see ``merge_newer``)."""
     merged = merge_newer(spark.table(table), batch, key, version)
-    replace_contents(spark, table, merged, f"{staging_dir}/{run_name}-{uuid.uuid4().hex[:12]}")
+    replace_contents(spark, table, merged)
 
 
 # --------------------------------------------------------------------------- fact
@@ -80,7 +77,6 @@ def incremental_fact_upsert(
     src: Sources,
     fact_table: str,
     watermark_table: str,
-    staging_dir: str,
     cutoff: dt.datetime | None = None,
     job: str = "fact_sales_by_line",
 ) -> DataFrame:
@@ -102,9 +98,7 @@ def incremental_fact_upsert(
     # A touched line's latest version is among the changed rows.
     fresh = line_fact(src, latest_lines(changed))
     kept = spark.table(fact_table).join(touched, F.col("line_id") == F.col("touched_id"), "left_anti")
-    replace_contents(
-        spark, fact_table, kept.unionByName(fresh), f"{staging_dir}/{job}-{new_mark:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:12]}"
-    )
+    replace_contents(spark, fact_table, kept.unionByName(fresh))
     spark.createDataFrame([(job, new_mark)], WATERMARK_DDL).write.insertInto(watermark_table)
     return spark.table(fact_table)
 

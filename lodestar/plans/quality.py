@@ -14,7 +14,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -25,7 +24,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lodestar.functions.text import year_month
 from lodestar.operators.joins import left_lookup
 from lodestar.plans import star
-from lodestar.sinks.tables import conform_to_table, publish
+from lodestar.sinks.tables import conform_to_table, publish, stage_contents
 from lodestar.sources.tables import SOURCE_SCHEMAS, SOURCE_TABLES, SourceTables, read_sources
 
 Sources = Mapping[str, DataFrame]
@@ -298,21 +297,20 @@ QUARANTINE_DDL = (
 )
 
 
-def route_quarantine(spark: SparkSession, checked: DataFrame, clean_table: str, quarantine_table: str, staging_dir: str) -> None:
+def route_quarantine(spark: SparkSession, checked: DataFrame, clean_table: str, quarantine_table: str) -> None:
     """Make the rows of ``checked`` without a reason the contents of ``clean_table``, and
     the others, with their reason, those of ``quarantine_table``.
 
-    The checks run once: one write splits the rows into two folders, and each table is
+    The checks run once: one write splits the rows into two partitions, and each table is
     then pointed at its own.  Missing tables are created.
     """
     clean_ddl = QUARANTINE_DDL.removesuffix(", reason STRING")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {clean_table} ({clean_ddl}) USING parquet")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {quarantine_table} ({QUARANTINE_DDL}) USING parquet")
-    folder = f"{staging_dir}/{uuid.uuid4().hex}"
-    rows = conform_to_table(checked, spark.table(quarantine_table).schema)
-    rows.withColumn("clean", F.col("reason").isNull()).write.partitionBy("clean").parquet(folder)
-    publish(spark, quarantine_table, f"{folder}/clean=false")
-    publish(spark, clean_table, f"{folder}/clean=true")
+    rows = conform_to_table(checked, spark.table(quarantine_table).schema).withColumn("clean", F.col("reason").isNull())
+    version = stage_contents(spark, quarantine_table, rows, partition_by=["clean"])
+    publish(spark, quarantine_table, version, "clean=false")
+    publish(spark, clean_table, version, "clean=true")
 
 
 # --------------------------------------------------------------------------- star coverage

@@ -86,17 +86,31 @@ def customer_rows(src: Sources, persons: DataFrame, carry: Sequence[str] = ()) -
     of which a person may have several.  ``carry`` names columns of theirs to pass on."""
     customers = src["sales_customer"].select("CustomerID", "PersonID")
     joined = left_lookup(customers, persons, "PersonID", "p_id")
-    full = _full_name("p_first", "p_middle", "p_last")
     return joined.select(
         F.col("CustomerID").alias("customer_id"),
         null_default("PersonID", 0).cast("bigint").alias("person_id"),
+        *_customer_names(),
+        *carry,
+    )
+
+
+def _customer_names() -> list[F.Column]:
+    full = _full_name("p_first", "p_middle", "p_last")
+    return [
         null_default("p_first", "").alias("firstname"),
         null_default("p_middle", "").alias("middlename"),
         null_default(_clean("p_last"), "").alias("lastname"),
         full.alias("full_name"),
         id_label("p_id", full).alias("person_description"),
-        *carry,
-    )
+    ]
+
+
+def without_names(customers: DataFrame) -> DataFrame:
+    """Rows of the customer dimension, or of its history, as if their persons didn't exist."""
+    nobody = {"p_id": F.lit(None).cast("bigint")} | {c: F.lit(None).cast("string") for c in ("p_first", "p_middle", "p_last")}
+    names = [c for c in customers.columns if c in ("firstname", "middlename", "lastname", "full_name", "person_description")]
+    kept = customers.drop(*names).withColumns(nobody)
+    return kept.select(*kept.drop(*nobody).columns, *_customer_names()).select(*customers.columns)
 
 
 def dim_employee(src: Sources) -> DataFrame:

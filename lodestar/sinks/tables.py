@@ -1,14 +1,15 @@
 """Writes into existing warehouse tables.
 
 The target's definition is never changed: rows are cast to the target's column
-types and inserted by column name, or the target is pointed at a new folder that
-already holds its complete new contents.  A job that fails, at any moment, leaves the
+types and inserted by column name, or the target is pointed at files that already hold
+its complete new contents.  A job that fails, at any moment, leaves the
 target's rows as they were.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,26 +57,91 @@ def append_by_name(df: DataFrame, table: str) -> None:
     conform_to_table(df, spark.table(table).schema).write.insertInto(table, overwrite=False)
 
 
-def stage_contents(spark: SparkSession, table: str, df: DataFrame, folder: str) -> None:
-    """Write ``df`` to ``folder`` in the form of ``table``'s columns."""
-    conform_to_table(df, spark.table(table).schema).write.mode("overwrite").parquet(folder)
+# ------------------------------------------------------------------- replacing contents
+#
+# New contents become a table of their own, a version, in the database beside the
+# warehouse's (``<database>_versions``).  Publishing points the warehouse table at the
+# version's files: one change in the catalog, and no file is copied.
 
 
-def publish(spark: SparkSession, table: str, folder: str) -> None:
-    """Make the contents that ``stage_contents`` wrote to ``folder`` those of ``table``.
+def _split(spark: SparkSession, table: str) -> tuple[str, str]:
+    """The names of a table's database and of the table in it."""
+    *database, name = table.split(".")
+    return (database[-1] if database else spark.catalog.currentDatabase()), name.lower()
 
-    The unpartitioned table is pointed at the folder, which it reads from then on: one
-    change in the catalog, and no file is copied.  The folder it had before stays, for
-    running readers and for going back; whoever keeps the warehouse may remove it later.
+
+def _location(spark: SparkSession, table: str) -> str:
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
+def _versions_of(spark: SparkSession, database: str) -> str:
+    """The database for versions, created when it is missing."""
+    name = f"{database}_versions"
+    if not spark.catalog.databaseExists(name):
+        home = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{home}_versions'")
+    return name
+
+
+def find_versions(spark: SparkSession, database: str, part: str) -> list[str]:
+    """The versions whose names hold ``part``."""
+    home = _versions_of(spark, database)
+    return sorted(f"{home}.{r.tableName}" for r in spark.sql(f"SHOW TABLES IN {home} LIKE '*{part}*'").collect())
+
+
+def stage_contents(spark: SparkSession, table: str, df: DataFrame, run: str = "", partition_by: Sequence[str] = ()) -> str:
+    """Write ``df``, in the form of ``table``'s columns, as a new version and return its
+    name, which holds ``run``.  Columns of ``partition_by`` may be additional."""
+    database, name = _split(spark, table)
+    version = f"{_versions_of(spark, database)}.{name}__{run}_{uuid.uuid4().hex[:12]}"
+    rows = conform_to_table(df.drop(*partition_by), spark.table(table).schema) if not partition_by else df
+    rows.write.format("parquet").partitionBy(*partition_by).saveAsTable(version)
+    return version
+
+
+def is_published(spark: SparkSession, version: str) -> bool:
+    return not spark.sql(f"SHOW TBLPROPERTIES {version}").where("key = 'published'").isEmpty()
+
+
+def publish(spark: SparkSession, table: str, version: str, partition: str = "") -> None:
+    """Make the contents of ``version``, or of one partition of it, those of ``table``.
+
+    The version that the table had before stays, for running readers and for going back,
+    until ``remove_old_versions`` is called.
     """
+    database, name = _split(spark, table)
+    if not spark.catalog.tableExists(version):
+        raise RuntimeError(f"{version} is gone: its old versions were removed while {table} was being loaded")
+    before, home = _location(spark, table), _versions_of(spark, database)
+    if not before.startswith(spark.catalog.getDatabase(home).locationUri):
+        # The table's first files were no version: make them one, so that they can be removed.
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {home}.{name}__first LIKE {table} USING parquet LOCATION '{before}'")
+    folder = _location(spark, version) + (f"/{partition}" if partition else "")
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.sql(f"ALTER TABLE {version} SET TBLPROPERTIES ('published' = 'true')")
     spark.catalog.refreshTable(table)
 
 
-def replace_contents(spark: SparkSession, table: str, df: DataFrame, folder: str) -> None:
-    """Replace ``table``'s rows by ``df``, written to ``folder`` (a new one for this call)."""
-    stage_contents(spark, table, df, folder)
-    publish(spark, table, folder)
+def replace_contents(spark: SparkSession, table: str, df: DataFrame) -> str:
+    """Replace ``table``'s rows by ``df``, which may read the table itself.  Returns the
+    name of the new version."""
+    version = stage_contents(spark, table, df)
+    publish(spark, table, version)
+    return version
+
+
+def remove_old_versions(spark: SparkSession, *tables: str) -> None:
+    """Drop the versions of ``tables`` that no table of their database reads, with their
+    files.  A load of these tables that is under way fails when it wants to publish."""
+    for table in tables:
+        database, name = _split(spark, table)
+        live = [_location(spark, f"{database}.{t.name}") for t in spark.catalog.listTables(database) if t.tableType != "TEMPORARY"]
+        for version in find_versions(spark, database, f"{name}__"):
+            if not version.split(".")[1].startswith(f"{name}__") or any(f"{x}/".startswith(f"{_location(spark, version)}/") for x in live):
+                continue
+            if version.endswith("__first"):  # its files are not the catalog's to drop
+                spark.createDataFrame([], spark.table(version).schema).write.insertInto(version, overwrite=True)
+            spark.sql(f"DROP TABLE {version}")
 
 
 def truncate_tables(spark: SparkSession, tables: Iterable[str]) -> None:

@@ -13,7 +13,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lodestar.plans import star
 from lodestar.plans.merges import merge_newer
 from lodestar.sinks.tables import replace_contents
-from lodestar.sources.files import remove_folder
 from lodestar.sources.tables import SOURCE_SCHEMAS
 
 Sources = Mapping[str, DataFrame]
@@ -44,31 +42,29 @@ def start_append(stream: DataFrame, path: str, checkpoint: str, available_now: b
 
 
 class _Versions:
-    """Publishes new contents of one table, batch after batch, and removes the folders
-    that it made itself once two newer ones are published."""
+    """Publishes new contents of one table, batch after batch, and drops the versions that
+    it made itself once two newer ones are published."""
 
-    def __init__(self, table: str, staging_dir: str) -> None:
-        self.table, self.staging_dir, self.made = table, staging_dir, []
+    def __init__(self, table: str) -> None:
+        self.table, self.made = table, []
 
-    def publish(self, df: DataFrame, batch_id: int) -> None:
-        folder = f"{self.staging_dir}/{self.table.split('.')[-1]}-{batch_id}-{uuid.uuid4().hex[:12]}"
-        replace_contents(df.sparkSession, self.table, df, folder)
-        self.made.append(folder)
+    def publish(self, df: DataFrame) -> None:
+        self.made.append(replace_contents(df.sparkSession, self.table, df))
         if len(self.made) > 2:
-            remove_folder(self.made.pop(0))
+            df.sparkSession.sql(f"DROP TABLE {self.made.pop(0)}")
 
 
 def start_latest_lines(
-    lines: DataFrame, table: str, staging_dir: str, checkpoint: str, available_now: bool = True
+    lines: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keep ``table`` (one row per SalesOrderDetailID) at the latest version of every
     line seen; an older version arriving later never replaces a newer one."""
-    versions = _Versions(table, staging_dir)
+    versions = _Versions(table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         merged = merge_newer(spark.table(table), batch, "SalesOrderDetailID", "ModifiedDate")
-        versions.publish(merged, batch_id)
+        versions.publish(merged)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -91,7 +87,6 @@ def start_daily_sales(
     headers: DataFrame,
     lines_table: str,
     daily_table: str,
-    staging_dir: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -101,20 +96,20 @@ def start_daily_sales(
     the days of the orders it touched, from the current lines of those days.  If a
     correction moves a line to another order, the old order's day is touched as well.
     """
-    line_versions, day_versions = _Versions(lines_table, staging_dir), _Versions(daily_table, staging_dir)
+    line_versions, day_versions = _Versions(lines_table), _Versions(daily_table)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = spark.table(lines_table)
         orders = before.join(batch.select("SalesOrderDetailID").distinct(), "SalesOrderDetailID", "left_semi").select("SalesOrderID")
         orders = orders.union(batch.select("SalesOrderID")).distinct().checkpoint()  # before the lines change
-        line_versions.publish(merge_newer(before, batch, "SalesOrderDetailID", "ModifiedDate"), batch_id)
+        line_versions.publish(merge_newer(before, batch, "SalesOrderDetailID", "ModifiedDate"))
         h = headers.select(F.col("SalesOrderID").alias("h_order"), F.to_date("OrderDate").alias("t_day"))
         touched = orders.join(h, F.col("SalesOrderID") == F.col("h_order")).select("t_day").distinct()
         current = spark.table(lines_table)
         fresh = daily_sales(current, headers).join(touched, F.col("order_day") == F.col("t_day"), "left_semi")
         kept = spark.table(daily_table).join(touched, F.col("order_day") == F.col("t_day"), "left_anti")
-        day_versions.publish(kept.unionByName(fresh), batch_id)
+        day_versions.publish(kept.unionByName(fresh))
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -18,10 +18,9 @@ def _day(n):
     return dt.datetime(2024, 1, n)
 
 
-def _sources(spark, person, archive):
-    customers = [(1, 10), (2, 20), (3, None)]
+def _sources(spark, person, archive, customers=((1, 10), (2, 20), (3, None)), moved=1):
     return {
-        "sales_customer": spark.createDataFrame(customers, "CustomerID BIGINT, PersonID BIGINT"),
+        "sales_customer": spark.createDataFrame([(*c, _day(moved)) for c in customers], "CustomerID BIGINT, PersonID BIGINT, ModifiedDate TIMESTAMP_NTZ"),
         "person": spark.createDataFrame(person, PERSON),
         "person_archive": spark.createDataFrame(archive, PERSON),
     }
@@ -44,6 +43,25 @@ def test_history_follows_names(spark):
     assert _rows(history.updated_history(grown, src)) == sorted(want, key=str)
 
 
+def test_history_of_customers_that_leave_move_or_get_their_name_late(spark):
+    # Made-up people: customer 1 leaves, 2 moves to another person, 3's and 4's names come late, 5's person is removed.
+    accounts = ((1, 10), (2, 20), (3, 30), (4, None), (5, 50))
+    people = [(10, "A", "", "Leaver", _day(2)), (20, "B", "", "First", _day(9)), (50, "E", "", "Lost", _day(2))]
+    stored = history.customer_history(_sources(spark, people, [], accounts))
+    archive = [(30, "C", "", "Late", _day(3)), (21, "B", "", "Before", _day(4))]
+    people = [(20, "B", "", "First", _day(9)), (21, "B", "", "Second", _day(5)), (30, "C", "", "Later", _day(6)), (40, "D", "", "New", _day(7))]
+    src = _sources(spark, people, archive, ((2, 21), (3, 30), (4, 40), (5, 50)), moved=8)
+    want = [
+        (1, "Leaver", None, _day(20)), (2, "First", None, _day(8)), (2, "Second", _day(8), None),
+        (3, "Late", None, _day(6)), (3, "Later", _day(6), None), (4, "New", None, None), (5, "Lost", None, _day(20)), (5, "", _day(20), None),
+    ]
+    grown = history.updated_history(stored, src, _day(20))
+    assert _rows(grown) == sorted(want, key=str)
+    assert _rows(history.updated_history(grown, src, _day(25))) == sorted(want, key=str)
+    current = grown.where("valid_to IS NULL").drop("valid_from", "valid_to")
+    assert sorted(current.collect()) == sorted(star.dim_customer(src).collect())
+
+
 def test_current_rows_of_the_history_are_the_dimension(spark, odd_dir):
     src = read_sources(spark, odd_dir)
     current = history.customer_history(src).where("valid_to IS NULL").drop("valid_from", "valid_to")

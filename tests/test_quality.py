@@ -87,7 +87,7 @@ def test_quarantine_routes_rows_to_two_tables(spark, odd_dir, tmp_path):
     checked = jobs.quarantine_order_lines(spark, odd_dir)
     everything = checked.count()
     for rows in (checked, checked.where("reason IS NULL")):  # the second run has nothing to quarantine
-        quality.route_quarantine(spark, rows, "routed.clean", "routed.refused", f"{tmp_path}/staging")
+        quality.route_quarantine(spark, rows, "routed.clean", "routed.refused")
         clean, refused = spark.table("routed.clean"), spark.table("routed.refused")
         assert clean.columns == checked.columns[:-1]
         assert clean.exceptAll(checked.where("reason IS NULL").drop("reason")).isEmpty()
