@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import cube, estimates, lines, models, people, quality, reports, star
+from lodestar.plans import cube, estimates, lines, models, people, quality, recommend, reports, star
 from lodestar.sources.tables import read_sources
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -78,3 +78,4 @@ order_line_anomalies = _over_extracts(models.order_line_anomalies)
 customer_segments_clustering = _over_extracts(models.customer_segments_clustering)
 star_key_coverage = _over_extracts(quality.star_key_coverage)
 sales_cube = _over_extracts(cube.sales_cube)
+recommend_products = _over_extracts(recommend.recommend_products)

@@ -20,16 +20,30 @@ Sources = Mapping[str, DataFrame]
 LIST = "erased_people"
 
 
+class _Remaining(Mapping):
+    """Source tables of which those with persons' names lack the ``erased`` ones."""
+
+    def __init__(self, src: Sources, erased: DataFrame) -> None:
+        self.src, self.erased = src, erased
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in ("person", "person_archive"):
+            return self.src[name]
+        return self.src[name].join(self.erased, F.col("BusinessEntityID") == F.col("erased_id"), "left_anti")
+
+    def __iter__(self):
+        return iter(self.src)
+
+    def __len__(self) -> int:
+        return len(self.src)
+
+
 def without_erased(spark: SparkSession, src: Sources, database: str) -> Sources:
     """``src`` without the persons, and their earlier versions, that were erased from
     ``database``.  Loads into other stores call this too, to pass no erased name on."""
     if not spark.catalog.tableExists(f"{database}.{LIST}"):
         return src
-    erased = spark.table(f"{database}.{LIST}")
-    left = {name: src[name] for name in src}
-    for name in {"person", "person_archive"} & left.keys():
-        left[name] = left[name].join(erased, F.col("BusinessEntityID") == F.col("erased_id"), "left_anti")
-    return left
+    return _Remaining(src, spark.table(f"{database}.{LIST}"))
 
 
 def erase_people(

@@ -4,13 +4,16 @@ exploratory ones on their structure and on made-up anomalies."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from lodestar import jobs
-from lodestar.plans import models
+from lodestar.plans import models, recommend
 from lodestar.plans.sql import reference_sql
+from lodestar.sources.tables import read_sources
 from tests.conftest import duck_over
 
 
@@ -126,3 +129,41 @@ def test_segments_cover_customers_once(spark, sf_dir):
     assert {r["segment"] for r in rows} == set(range(5))
     again = {r["CustomerID"]: r["segment"] for r in jobs.customer_segments_clustering(spark, sf_dir).collect()}
     assert again == {r["CustomerID"]: r["segment"] for r in rows}
+
+
+def test_recommendations_match_best_sellers_and_hold_nothing_bought(spark, sf_dir):
+    until, had, later = dt.datetime(2024, 7, 1), {}, {}
+    src = read_sources(spark, sf_dir)
+    for customer, product, date in recommend.purchases(src).collect():
+        (had if date < until else later).setdefault(customer, set()).add(product)
+    got: dict = {}
+    for r in recommend.recommend_products(src).orderBy("CustomerID", "rank").collect():
+        got.setdefault(r.CustomerID, []).append((r["rank"], r.ProductID, r.score))
+    sold = Counter(p for products in had.values() for p in products)
+    catalogue = sorted((r.ProductID for r in src["product"].collect()), key=lambda p: (-sold[p], p))
+    hits = plain = 0
+    assert got.keys() == had.keys()
+    for customer, rows in got.items():
+        new = [p for p in catalogue if p not in had[customer]]
+        assert [r[0] for r in rows] == list(range(1, min(10, len(new)) + 1)) and {r[1] for r in rows} <= set(new)
+        assert len({r[1] for r in rows}) == len(rows) and all(a[2] >= b[2] for a, b in zip(rows, rows[1:]))
+        hits += len({r[1] for r in rows} & later.get(customer, set()))
+        plain += len(set(new[:10]) & later.get(customer, set()))
+    assert hits >= 0.9 * plain > 0
+
+
+def test_taste_counts_where_it_predicts(spark):
+    # Made-up shoppers: each buys only even or only odd products, of which the even ones sell far more.
+    rng, rows = random.Random(2), []
+    for customer in range(600):
+        kind = 0 if customer % 3 else 1
+        for i, product in enumerate(rng.sample(range(kind, 80, 2), 14)):
+            date = dt.datetime(2023, 6, 1) if i < 9 else dt.datetime(2024, 5, 1) if i < 13 else dt.datetime(2024, 8, 1)
+            rows.append((len(rows), customer, product, date))
+    table = spark.createDataFrame(rows, "SalesOrderID LONG, CustomerID LONG, ProductID LONG, OrderDate TIMESTAMP_NTZ")
+    lines = table.select("SalesOrderID", "ProductID", F.col("SalesOrderID").alias("SalesOrderDetailID"), F.col("OrderDate").alias("ModifiedDate"))
+    src = {"order_detail": lines, "order_header": table, "product": spark.range(80).toDF("ProductID")}
+    got = recommend.recommend_products(src).where("rank <= 5").collect()
+    assert sum(r.ProductID % 2 == (r.CustomerID % 3 == 0) for r in got) > 0.95 * len(got)
+    few = recommend.recommend_products(src | {"product": spark.range(12).toDF("ProductID")}).groupBy("CustomerID").count()
+    assert few.where("count > 10").isEmpty() and recommend.recommend_products(src, dt.datetime(2024, 2, 1)).count() == 6000
