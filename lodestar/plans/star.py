@@ -233,6 +233,11 @@ def _facts(src: Sources, lines: DataFrame, headers: DataFrame, from_line: Sequen
         *from_line,
     )
     joined = left_lookup(detail, headers, "d_order", "h_order", broadcast=False, null_keys=False)
+    return _fact_columns(src, joined, [*from_line, *from_header])
+
+
+def _fact_columns(src: Sources, joined: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """The fact's columns for lines that have met their headers and staff."""
     joined = left_lookup(joined, product_keys(src), "d_product", "prod_id")
     return joined.select(
         F.col("d_order").alias("order_id"),
@@ -247,11 +252,24 @@ def _facts(src: Sources, lines: DataFrame, headers: DataFrame, from_line: Sequen
         F.col("h_territory").alias("territory_id"),
         F.col("prod_subcategory").alias("product_subcategory_id"),
         F.col("sub_category").alias("product_category_id"),
-        *from_line,
-        *from_header,
+        *carry,
     )
 
 
+def fact_of_matched_lines(src: Sources, matched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The sales fact for lines that already hold their header's columns.
+
+    ``matched`` has the lines' SalesOrderID, ProductID, LineTotal and OrderQty and the
+    headers' OrderDate, CustomerID, SalesPersonID and TerritoryID (NULL without a header).
+    """
+    names = {
+        "SalesOrderID": "d_order", "ProductID": "d_product", "LineTotal": "d_total", "OrderQty": "d_qty",
+        "OrderDate": "h_date", "CustomerID": "h_customer", "SalesPersonID": "h_salesperson", "TerritoryID": "h_territory",
+    }
+    rows = matched.select(*[F.col(c).alias(n) for c, n in names.items()], *carry)
+    return _fact_columns(src, left_lookup(rows, staff_history(src), "h_salesperson", "sp_id"), carry)
+
+
 def fact_sales_from_lines(src: Sources, lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The sales fact for the given order lines (``order_detail`` rows).
 

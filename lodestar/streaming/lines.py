@@ -116,10 +116,10 @@ def start_daily_sales(
     return writer.start()
 
 
+def read_stream(spark: SparkSession, table: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Rows of a source table arriving as Parquet files in ``folder``."""
+    return spark.readStream.schema(SOURCE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """``order_detail`` rows arriving as Parquet files in ``folder``."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS["order_detail"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    return read_stream(spark, "order_detail", folder, files_per_batch)
