@@ -11,7 +11,8 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lodestar.plans import cube, estimates, lines, models, people, quality, recommend, reports, star
+from lodestar.config import scratch_path
+from lodestar.plans import cube, estimates, history, lines, models, people, quality, recommend, reports, star
 from lodestar.sources.tables import read_sources
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -79,3 +80,15 @@ customer_segments_clustering = _over_extracts(models.customer_segments_clusterin
 star_key_coverage = _over_extracts(quality.star_key_coverage)
 sales_cube = _over_extracts(cube.sales_cube)
 recommend_products = _over_extracts(recommend.recommend_products)
+similar_people = _over_extracts(people.similar_people)
+fact_with_names_at_sale = _over_extracts(history.fact_with_names_at_sale)
+channel_profit = _over_extracts(reports.channel_profit)
+product_purchase_paths = _over_extracts(reports.product_purchase_paths)
+discover_references = _over_extracts(quality.discover_references)
+
+
+def new_and_returning_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a sketch of each month's customers, and compares all months by these."""
+    folder = scratch_path(spark, "customer-sketches")
+    estimates.customer_sketches(read_sources(spark, source_dir)).write.parquet(folder)
+    return estimates.new_and_returning_customers(spark.read.parquet(folder))

@@ -90,3 +90,26 @@ def stratified_line_sample(src: Sources, fraction: float = 0.01, seed: int = 42)
     # Only the sampled lines are read in full.
     sampled = src["order_detail"].join(sample, "SalesOrderDetailID")
     return latest_lines(sampled).select(*SAMPLE_COLUMNS, "stratum")
+
+
+def customer_sketches(src: Sources, precision: int = 15) -> DataFrame:
+    """Per order month a sketch of its customers: at most 2**(``precision`` + 3) bytes,
+    however many customers there are.  Sketches of several months can be merged into one
+    period with ``theta_union_agg``."""
+    month = year_month("OrderDate").alias("month")
+    return src["order_header"].where(F.col("OrderDate").isNotNull()).groupBy(month).agg(F.theta_sketch_agg("CustomerID", precision).alias("customers"))
+
+
+def new_and_returning_customers(sketches: DataFrame) -> DataFrame:
+    """For every two months the estimated numbers of customers who bought in both, only in
+    the later, and only in the earlier.  ``sketches`` are stored ``customer_sketches``; no
+    order is read.  The sketches are few, one per month."""
+    earlier, later = (sketches.select(F.col("month").alias(f"{side}_month"), F.col("customers").alias(side)) for side in ("earlier", "later"))
+    pairs = earlier.join(later, F.col("earlier_month") < F.col("later_month"))
+    return pairs.select(
+        "earlier_month",
+        "later_month",
+        F.theta_sketch_estimate(F.theta_intersection("earlier", "later")).alias("returning_customers"),
+        F.theta_sketch_estimate(F.theta_difference("later", "earlier")).alias("new_customers"),
+        F.theta_sketch_estimate(F.theta_difference("earlier", "later")).alias("lost_customers"),
+    )

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lodestar.operators.intervals import left_period_lookup
 from lodestar.plans import star
 from lodestar.plans.erasure import without_erased
 from lodestar.sinks.tables import replace_contents
@@ -105,6 +106,21 @@ def updated_history(history: DataFrame, src: Sources, now: dt.datetime | None =
     )
 
 
+def fact_with_names_at_sale(src: Sources) -> DataFrame:
+    """The sales fact with ``customer_name``: the full name that was valid on the order
+    date, so that old reports stay reproducible after a name has changed.
+
+    Names are attached to the order headers.  Orders without a date or a known customer
+    have no name.
+    """
+    names = customer_history(src).select(F.col("customer_id").alias("n_id"), F.col("full_name").alias("customer_name"), "valid_from", "valid_to")
+
+    def named(headers: DataFrame) -> DataFrame:
+        return left_period_lookup(headers, names, "h_customer", "n_id", "h_date", "valid_from", "valid_to").drop("n_id", "valid_from", "valid_to")
+
+    return star.fact_with_order_columns(src, named, ["customer_name"])
+
+
 def refresh_customer_history(spark: SparkSession, src: Sources, table: str) -> None:
     """Bring the stored history up to date; the first run, on a missing table, fills it."""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({HISTORY_DDL}) USING parquet")

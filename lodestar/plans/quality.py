@@ -313,6 +313,39 @@ def route_quarantine(spark: SparkSession, checked: DataFrame, clean_table: str,
     publish(spark, clean_table, version, "clean=true")
 
 
+# --------------------------------------------------------------------------- references
+
+
+def discover_references(src: Sources, min_share: float = 0.9) -> DataFrame:
+    """Which id columns refer to which, judged by their values alone.
+
+    Every BIGINT column is compared with every key (a column without NULLs or repeated
+    values): a pair is reported if at least ``min_share`` of the column's rows hold a value
+    of the key.  ``used_values`` of ``key_values`` tell real references from chance matches
+    of small numbers.  Values are counted per column before they are compared.
+    """
+    counts = None
+    for name in src:
+        ids = [c for c, kind in src[name].dtypes if kind == "bigint"]
+        values = F.explode(F.array(*[F.struct(F.lit(f"{name}.{c}").alias("source"), F.col(c).alias("value")) for c in ids]))
+        part = src[name].select(values.alias("v")).groupBy("v.source", "v.value").agg(F.count("*").alias("n"))
+        counts = part if counts is None else counts.unionByName(part)
+    counts = counts.checkpoint()
+    filled = F.col("value").isNotNull()
+    columns = counts.groupBy("source").agg(
+        F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("checked_rows"),
+        F.count_if(filled).alias("key_values"),
+        (F.bool_and(filled) & (F.max("n") == 1)).alias("is_key"),
+    )
+    columns = columns.checkpoint()  # one row per column
+    keys = columns.where("is_key").select(F.col("source").alias("target"), "key_values")
+    values = counts.join(keys, F.col("source") == F.col("target")).select("target", "key_values", F.col("value").alias("key"))
+    met = counts.join(values, F.col("value") == F.col("key")).where("source <> target")
+    met = met.groupBy("source", "target", "key_values").agg(F.sum("n").alias("matched_rows"), F.count("*").alias("used_values"))
+    found = met.join(columns.select("source", "checked_rows"), "source").where(F.col("matched_rows") >= F.col("checked_rows") * min_share - 1e-9)
+    return found.select("source", "target", "checked_rows", "matched_rows", "key_values", "used_values")
+
+
 # --------------------------------------------------------------------------- star coverage
 
 # Fact key column → the dimension (and its key) it points to.

@@ -428,3 +428,71 @@ def department_shift_sales(src: Sources) -> DataFrame:
     shift = star.dim_shift(src).select(F.col("shift_id").alias("s_id"), "shift")
     out = left_lookup(left_lookup(per, dept, "department_id", "d_id"), shift, "shift_id", "s_id")
     return out.select("department_id", "shift_id", "department", "shift", "fact_rows", "revenue")
+
+
+def channel_profit(src: Sources) -> DataFrame:
+    """Gross profit per sales channel, month and product category, from the unit cost in
+    force on the order date (of several, the one that began last).
+
+    A cost depends on product, channel and date alone.  Lines are added up by these first,
+    so the costs meet far fewer rows than there are lines, also for a very frequent product.
+    Revenue of lines without a unit cost is shown apart.
+    """
+    header = src["order_header"].select(F.col("SalesOrderID").alias("h_order"), "OnlineOrderFlag", "OrderDate")
+    lines = latest_order_lines(src).select("SalesOrderID", "ProductID", "OrderQty", "LineTotal")
+    sales = lines.join(header, F.col("SalesOrderID") == F.col("h_order")).groupBy("ProductID", "OnlineOrderFlag", "OrderDate")
+    sales = sales.agg(F.sum("OrderQty").alias("quantity"), F.sum("LineTotal").alias("total"))
+    costs = src["product_cost"].select(
+        F.col("ProductID").alias("c_product"), F.col("OnlineOrderFlag").alias("c_online"), F.col("StartDate").alias("c_start"), "EndDate", "UnitCost"
+    )
+    in_force = (F.col("c_start") <= F.col("OrderDate")) & (F.col("EndDate").isNull() | (F.col("OrderDate") < F.col("EndDate") + F.expr("INTERVAL 1 DAY")))
+    costed = sales.join(costs, (F.col("ProductID") == F.col("c_product")) & (F.col("OnlineOrderFlag") == F.col("c_online")) & in_force, "left")
+    costed = costed.groupBy("ProductID", "OnlineOrderFlag", "OrderDate", "quantity", "total").agg(F.max(F.struct("c_start", "UnitCost")).alias("last"))
+    costed = left_lookup(costed, star.product_keys(src), "ProductID", "prod_id").withColumn("unit_cost", F.col("last.UnitCost"))
+
+    def total(value: F.Column, counts: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(counts, value)), F.lit(0)).cast(MONEY)
+
+    has_cost = F.col("unit_cost").isNotNull()
+    found = costed.groupBy("OnlineOrderFlag", year_month("OrderDate").alias("order_month"), F.col("sub_category").alias("product_category_id")).agg(
+        total(F.col("total"), has_cost).alias("revenue"),
+        total(F.col("quantity") * F.col("unit_cost"), has_cost).alias("cost"),
+        total(F.col("total"), ~has_cost).alias("uncosted_revenue"),
+    )
+    profit = (F.col("revenue") - F.col("cost")).cast(MONEY)
+    margin = F.when(F.col("revenue") != 0, profit.cast("double") / F.col("revenue").cast("double"))
+    keys = ("OnlineOrderFlag", "order_month", "product_category_id")
+    return found.select(*keys, "revenue", "cost", profit.alias("profit"), margin.alias("margin"), "uncosted_revenue")
+
+
+def product_purchase_paths(src: Sources, min_share: float = 0.01) -> DataFrame:
+    """Sequences of two or three products that at least ``min_share`` of all customers
+    bought in this order, each at a later time than the one before.
+
+    A path is at most as frequent as its parts.  So only frequent products are combined to
+    pairs, and only pairs that are frequent are extended to paths of three.
+    """
+    header = src["order_header"].select(F.col("SalesOrderID").alias("h_order"), "CustomerID", "OrderDate")
+    lines = latest_order_lines(src).select("SalesOrderID", "ProductID")
+    bought = lines.join(header, F.col("SalesOrderID") == F.col("h_order")).groupBy("CustomerID", "ProductID")
+    bought = bought.agg(F.sort_array(F.collect_set("OrderDate")).alias("dates")).checkpoint()
+    everyone = bought.select("CustomerID").distinct().count()
+    least = min_share * everyone - 1e-9
+
+    def frequent(rows: DataFrame, *path: str) -> DataFrame:
+        return rows.groupBy(*path).agg(F.count("*").alias("customers")).where(F.col("customers") >= least)
+
+    bought = bought.join(frequent(bought, "ProductID").select("ProductID"), "ProductID", "left_semi")
+    first = bought.select("CustomerID", F.col("ProductID").alias("product_1"), F.element_at("dates", 1).alias("since"))
+    second = bought.select("CustomerID", F.col("ProductID").alias("product_2"), "dates")
+    # The earliest time at which the second product was bought after the first.
+    then = F.get(F.filter("dates", lambda d: d > F.col("since")), F.lit(0))
+    pairs = first.join(second, "CustomerID").where(F.element_at("dates", -1) > F.col("since")).select("CustomerID", "product_1", "product_2", then.alias("then"))
+    two = frequent(pairs, "product_1", "product_2").checkpoint()
+
+    pairs = pairs.join(two.drop("customers"), ["product_1", "product_2"], "left_semi")
+    third = bought.select("CustomerID", F.col("ProductID").alias("product_3"), F.element_at("dates", -1).alias("until"))
+    three = pairs.join(third, "CustomerID").where("until > then")
+    three = three.join(two.select(F.col("product_1").alias("product_2"), F.col("product_2").alias("product_3")), ["product_2", "product_3"], "left_semi")
+    paths = two.withColumn("product_3", F.lit(None).cast("bigint")).unionByName(frequent(three, "product_1", "product_2", "product_3"))
+    return paths.select("product_1", "product_2", "product_3", "customers", (F.col("customers") / everyone).alias("share"))

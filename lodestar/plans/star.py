@@ -13,7 +13,7 @@ star's long-standing SQL definitions, kept exactly, including their quirks:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -256,6 +256,16 @@ def _fact_columns(src: Sources, joined: DataFrame, carry: Sequence[str]) -> Data
     )
 
 
+def fact_with_order_columns(src: Sources, extend: Callable[[DataFrame], DataFrame], columns: Sequence[str]) -> DataFrame:
+    """The sales fact with further columns of its orders.
+
+    ``extend`` adds ``columns`` to the headers, whose order, date, customer, salesperson and
+    territory it finds under the names of ``_headers``.  It sees far fewer rows than the fact has.
+    """
+    headers = left_lookup(extend(_headers(src)), staff_history(src), "h_salesperson", "sp_id")
+    return _facts(src, src["order_detail"], headers, from_header=columns)
+
+
 def fact_of_matched_lines(src: Sources, matched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The sales fact for lines that already hold their header's columns.
 

@@ -47,16 +47,19 @@ SOURCE_SCHEMAS: dict[str, str] = {
 
 SOURCE_TABLES: tuple[str, ...] = tuple(SOURCE_SCHEMAS)
 
-# Earlier versions of source rows.  Only histories read them, so a load doesn't need them.
-ARCHIVE_SCHEMAS: dict[str, str] = {
+# Tables that no star load needs: earlier versions of persons, for histories, and what one
+# unit of a product costs when sold through a channel, per period.
+FURTHER_SCHEMAS: dict[str, str] = {
     "person_archive": "BusinessEntityID BIGINT, FirstName STRING, MiddleName STRING, LastName STRING, "
-    "ModifiedDate TIMESTAMP_NTZ"
+    "ModifiedDate TIMESTAMP_NTZ",
+    "product_cost": "ProductID BIGINT, OnlineOrderFlag BOOLEAN, StartDate TIMESTAMP_NTZ, EndDate TIMESTAMP_NTZ, "
+    "UnitCost DECIMAL(19,4), ModifiedDate TIMESTAMP_NTZ",
 }
 
 
 def read_source(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one extract ``<folder>/<name>.parquet`` with its declared schema."""
-    schemas = SOURCE_SCHEMAS | ARCHIVE_SCHEMAS
+    schemas = SOURCE_SCHEMAS | FURTHER_SCHEMAS
     if name not in schemas:
         raise KeyError(f"unknown source table {name!r}; known: {', '.join(schemas)}")
     return spark.read.schema(schemas[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")

@@ -7,7 +7,7 @@ import pytest
 from lodestar import jobs
 from lodestar.plans.sql import reference_sql
 from tests.compare import assert_same_rows
-from tests.conftest import duck_with_star
+from tests.conftest import duck_over, duck_with_star
 
 REPORTS = [
     "dedupe_order_lines",
@@ -41,6 +41,14 @@ def test_report_matches_reference_sql(spark, sf_dir, name):
     assert_same_rows(df, duck_with_star(spark, sf_dir), reference_sql(name))
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_channel_profit_matches_reference_sql(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    con = duck_over(folder)
+    con.execute(f"CREATE VIEW product_cost AS SELECT * FROM read_parquet('{folder}/product_cost.parquet')")
+    assert_same_rows(jobs.channel_profit(spark, folder), con, reference_sql("channel_profit"))
+
+
 @pytest.mark.parametrize("name", ["latest_order_lines", "customer_repeat_gap", "customer_rfm_segments", "product_basket_pairs"])
 def test_report_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
