@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodestar.llm.rows import ID_KEY, TEXT_KEY, join_rows, running_totals, with_row_key
+from lodestar.operators.joins import fits_broadcast
 
 GOLDEN = 0.6180339887498949
 CELLS = 4096
@@ -101,7 +102,9 @@ def _shares(
     # The first ``longer`` blocks of a source have ``length`` + 1 words, the others ``length``.
     blocks = targets.join(slots.groupBy("source_no").agg(F.count("*").alias("n")), "source_no")
     blocks = blocks.withColumn("upto", F.greatest(F.round("target").cast("long"), F.lit(1)))
-    blocks = blocks.select("source_no", "upto", F.expr("upto div n").alias("length"), F.expr("upto % n").alias("longer"))
+    blocks = blocks.select("source_no", "upto", F.expr("upto div n").alias("length"), F.expr("upto % n").alias("longer")).checkpoint()
+    if fits_broadcast(blocks):  # one row per source: else a source with most documents would gather in one task
+        blocks = F.broadcast(blocks)
 
     rounds = F.explode(F.sequence(F.lit(0), F.lit(most - 1)))
     laid = units.where("size > 0").select("source_no", "at", (F.col("size") * F.col("copies")).alias("words"), "source_size", rounds.alias("round"))

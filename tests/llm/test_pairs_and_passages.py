@@ -149,6 +149,27 @@ def test_notices_shorter_than_a_shingle_and_similar_notices(spark):
     assert all(r.licenses == [] for r in licenses.find_licenses(docs, []).collect())
 
 
+def test_common_licence_lines_are_found(spark):
+    lines = [
+        ("MIT", "// SPDX-License-Identifier: MIT"), ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"), ("GPL-2.0", "/* SPDX-License-Identifier: GPL-2.0 */"),
+        ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0-or-later"), ("BSD-3-Clause", "SPDX-License-Identifier: BSD-3-Clause"),
+        ("Apache-2.0", "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/"),
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");'),
+        ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991"), ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007"),
+        ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+        ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+        ("EPL-2.0", "are made available under the terms of the Eclipse Public License 2.0 which is available at"),
+        ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0. (See accompanying file)"),
+        ("MPL-2.0", "Mozilla Public License Version 2.0\n==="), ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        (None, "SPDX-License-Identifier: LicenseRef-own"), (None, "This work is licensed to nobody."), (None, "Version 2, June 1991"),
+    ]
+    rng = random.Random(12)
+    docs = [(i, f"{' '.join(words(rng, 7))} {line} {' '.join(words(rng, 30))}", 0) for i, (_, line) in enumerate(lines)]
+    got = {r.doc_id: [x.name for x in r.licenses] for r in licenses.find_licenses(spark.createDataFrame(docs, DOCS)).collect()}
+    assert got == {i: [name] if name else [] for i, (name, _) in enumerate(lines)}
+
+
 def test_fingerprints_add_up_in_any_order(spark):
     rng = random.Random(4)
     a, b, c = (" ".join(words(rng, 80)) for _ in range(3))
