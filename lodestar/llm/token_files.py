@@ -16,7 +16,7 @@ import re
 import sys
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from lodestar.llm.rows import pieces, utf8
 
 KNOWN_WORDS = 1 << 19
+WORDS_AT_ONCE = 256
 BATCH_SEQUENCES = 256
 
 
@@ -45,28 +46,47 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r" \s", r"\s $", *map(re.escape, added)]))
+        self.spaced = [t for t in added if " " in t]
+        self.added = re.compile("|".join(["(?!)", *map(re.escape, added)]))
+        # Words that can't be encoded apart from their text.
+        self.bound = re.compile("|".join([r"\A\s", r"\A\Z", *map(re.escape, added)]))
+        self.begins_word = np.zeros(self.tokenizer.get_vocab_size() + len(added), bool)
+        for token, number in self.tokenizer.get_vocab().items():
+            self.begins_word[number] = token.startswith("\u0120")  # how the vocabulary writes a space
         self.dtype = dtype
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.dtype).tobytes() for x in found]
+        self.known: dict[str, bytes | None] = {}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, self.dtype) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        """Keep the ids of ``words``, each with a space before it; None for bound ones."""
+        bound = self.bound.search
+        free = [w for w in words if not bound(w)]
+        self.known.update(dict.fromkeys(words))
+        runs = [free[i : i + WORDS_AT_ONCE] for i in range(0, len(free), WORDS_AT_ONCE)]
+        for run, ids in zip(runs, self._ids([" " + " ".join(run) for run in runs])):
+            cuts = [*(np.flatnonzero(self.begins_word[ids]) * ids.itemsize).tolist(), ids.nbytes]
+            data = ids.tobytes()
+            self.known.update(zip(run, [data[i:j] for i, j in pairwise(cuts)], strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        plain = [None if self.whole.search(t) else t.split(" ") for t in texts]
+        split = [t.split(" ") for t in texts]
         new = set()
-        for words in plain:
-            new.update(islice(words or (), 1, None))
-        new = [w for w in new if w not in self.known]
-        self.known.update(zip(new, self._ids([" " + w for w in new])))
-        heads = self._ids([words[0] if words else text for words, text in zip(plain, texts)])
-        look_up = self.known.__getitem__
-        ids = [b"".join([head, *map(look_up, islice(words or (), 1, None))]) for head, words in zip(heads, plain)]
+        for words in split:
+            new.update(islice(words, 1, None))
+        new -= self.known.keys()
+        self._learn(new)
+        look_up, tails = self.known.__getitem__, []
+        for text, words in zip(texts, split):
+            tail = [*map(look_up, islice(words, 1, None))]
+            whole = None in tail or self.added.search(words[0]) or any(t in text for t in self.spaced)
+            tails.append(None if whole else tail)
+        heads = self._ids([text if tail is None else words[0] for text, words, tail in zip(texts, split, tails)])
         if len(self.known) > KNOWN_WORDS:  # frequent words come early, so these are the rare ones
             for word in new:
                 del self.known[word]
-        return ids
+        return [b"".join([head.tobytes(), *(tail or ())]) for head, tail in zip(heads, tails)]
 
 
 def worker_encoder(tokenizer_json: str, dtype: np.dtype) -> WordEncoder:

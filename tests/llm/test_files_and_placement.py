@@ -31,6 +31,18 @@ def docs(spark):
     return spark.createDataFrame(rows, DOCS)
 
 
+def test_words_encode_like_their_texts():
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    with open(path, encoding="utf-8") as f:
+        encoder = token_files.WordEncoder(f.read(), np.dtype("<u2"))
+    special = next(iter(encoder.tokenizer.get_added_tokens_decoder().values())).content
+    parts = ["", " ", "  ", "a", "word", "\n", "\t", "é", "語", "\u3000", "\x00", "\x1c", "'s", "12", special]
+    texts = ["".join(p) for n in (1, 2, 3) for p in itertools.product(parts, repeat=n)]
+    want = [np.array(encoder.tokenizer.encode(t, add_special_tokens=False).ids, "<u2").tobytes() for t in texts]
+    assert encoder.encode(texts) == want
+    assert [encoder.encode([t])[0] for t in texts] == want
+
+
 def test_token_files_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(6)
