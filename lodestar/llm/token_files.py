@@ -16,7 +16,7 @@ import re
 import sys
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import islice, pairwise
+from itertools import filterfalse, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +75,7 @@ class WordEncoder:
         new = set()
         for words in split:
             new.update(islice(words, 1, None))
-        new -= self.known.keys()
+        new = set(filterfalse(self.known.__contains__, new))
         self._learn(new)
         look_up, tails = self.known.__getitem__, []
         for text, words in zip(texts, split):
