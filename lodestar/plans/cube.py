@@ -1,15 +1,18 @@
 """Sales figures with subtotals at every level of time, place and product.
 
-Each of the three dimensions is rolled up in its own step, and each step works on the
-groups that the step before left over.  The fact itself is read once and shuffled once
-for each figure.
+Revenue and quantity are summed in the lowest groups and added up from there.  An order or a
+customer can be in several of these groups, so it is counted anew at each level.  Its rows
+are brought together for that, and only counts leave the task: the rows themselves are never
+repeated for each level.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodestar.operators.joins import left_lookup
@@ -36,24 +39,41 @@ ATTRIBUTES = ["order_year", "order_month", "continent", "country", "territory_id
 KEYS = ["time_level", "place_level", "product_level", *ATTRIBUTES]
 
 
-def _rolled_up(rows: DataFrame, extra: list[str], sums: list[str]) -> DataFrame:
-    """``rows`` grouped at every combination of levels and by ``extra``, with the sums."""
-    totals: list[Column] = [F.sum(c).alias(c) for c in sums]
-    done: list[str] = []
+#: Rows that are counted at a time, about: 20 MB.
+ROWS_PER_SHARE = 200_000
+
+
+def _at_levels(rows: DataFrame) -> DataFrame:
+    """``rows`` repeated for each combination of levels."""
     for level, shown in LEVELS.items():
         columns = max(shown.values(), key=len)
         choices = [
             F.struct(F.lit(name).alias(level), *[(F.col(c) if c in kept else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for c in columns])
             for name, kept in shown.items()
         ]
-        rest = [c for c in rows.columns if c not in columns]
-        rows = rows.select(*rest, F.inline(F.array(*choices)))
-        done.append(level)
-        keys = [*done, *ATTRIBUTES, *extra]
-        rows = rows.groupBy(*keys).agg(*totals) if totals else rows.select(*keys).distinct()
+        rows = rows.select(*[c for c in rows.columns if c not in columns], F.inline(F.array(*choices)))
     return rows
 
 
+def _different(rows: DataFrame, column: str, name: str, shares: int) -> DataFrame:
+    """The number of different values of ``column`` at each combination of levels, in
+    ``shares`` parts that add up.  ``rows`` have the attributes and ``column``."""
+
+    def count(table: pa.Table) -> pa.Table:
+        parts = []
+        for levels in itertools.product(*[shown.items() for shown in LEVELS.values()]):
+            kept = [c for _, columns in levels for c in columns]
+            found = table.group_by(kept, use_threads=False).aggregate([(column, "count_distinct")])
+            own = dict(zip(LEVELS, [pa.repeat(level, len(found)) for level, _ in levels]))
+            own |= {c: found[c] if c in kept else pa.nulls(len(found), table.schema.field(c).type) for c in ATTRIBUTES}
+            parts.append(pa.table([own[c] for c in KEYS] + [found[f"{column}_count_distinct"]], names=[*KEYS, name]))
+        return pa.concat_tables(parts)
+
+    kinds = dict(rows.dtypes)
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in KEYS) + f", {name} bigint"
+    return rows.groupBy(F.pmod(F.xxhash64(column), F.lit(shares))).applyInArrow(count, schema)
+
+
 def sales_cube(src: Sources) -> DataFrame:
     """Revenue, quantity, and distinct orders and customers of the sales fact for each
     combination of a time level (all, year, month), a place level (all, continent,
@@ -63,17 +83,19 @@ def sales_cube(src: Sources) -> DataFrame:
     which the level columns tell apart.
     """
     territories = star.dim_territory(src).select(F.col("territory_id").alias("t_id"), "continent", "country")
-    fact = left_lookup(star.fact_sales(src), territories, "territory_id", "t_id").withColumns(
-        {"order_year": F.year("order_date"), "order_month": F.month("order_date")}
-    )
-    sold = fact.groupBy(*ATTRIBUTES).agg(F.sum("total_value").alias("revenue"), F.sum("quantity").alias("quantity"))
-    parts = [_rolled_up(sold, [], ["revenue", "quantity"])]
+    fact = star.fact_sales(src).withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+    own = [c for c in ATTRIBUTES if c in fact.columns]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return left_lookup(rows, territories, "territory_id", "t_id").drop("t_id")
+
+    rows = _at_levels(placed(fact.groupBy(*own).agg(F.sum("total_value").alias("revenue"), F.sum("quantity").alias("quantity"))))
+    shares = 1 + src["order_detail"].count() // ROWS_PER_SHARE
     for name, column in (("orders", "order_id"), ("customers", "customer_id")):
-        ids = _rolled_up(fact.select(*ATTRIBUTES, column).distinct(), [column], [])
-        parts.append(ids.groupBy(*KEYS).agg(F.count(column).alias(name)))
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part, allowMissingColumns=True)
+        values = fact.where(F.col(column).isNotNull()).select(*own, column).distinct()
+        rows = rows.unionByName(_different(placed(values), column, name, shares), allowMissingColumns=True)
     return rows.groupBy(*KEYS).agg(
-        F.sum("revenue").cast("decimal(38,6)").alias("revenue"), *[F.sum(c).alias(c) for c in ("quantity", "orders", "customers")]
+        F.sum("revenue").cast("decimal(38,6)").alias("revenue"),
+        F.sum("quantity").alias("quantity"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("orders", "customers")],
     )

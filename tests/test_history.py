@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from lodestar import jobs
-from lodestar.plans import changes, history, star
+from lodestar.plans import changes, cube, history, star
 from lodestar.plans.cube import KEYS
 from lodestar.sources.tables import read_sources
 
@@ -92,3 +92,15 @@ def test_cube_equals_grouping_the_fact_at_each_level(spark, small_dir):
         want = fact.groupBy(*columns).agg(*[f.alias(n) for f, n in zip(figures, names)])
         got = cube.where((F.col("time_level") == time) & (F.col("place_level") == place) & (F.col("product_level") == product)).select(want.columns)
         assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_cube_counts_orders_and_customers_apart_from_its_rows(spark, small_dir, monkeypatch):
+    """Rows of the fact are counted where they are, in many shares, and never repeated for
+    each level, which would make over a dozen rows of each."""
+    monkeypatch.setattr(cube, "ROWS_PER_SHARE", 500)
+    found = jobs.sales_cube(spark, small_dir)
+    fact = jobs.fact_sales(spark, small_dir)
+    total = found.where("time_level = 'all' AND place_level = 'all' AND product_level = 'all'").select("orders", "customers").first()
+    assert tuple(total) == tuple(fact.agg(F.countDistinct("order_id"), F.countDistinct("customer_id")).first())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == len(cube.LEVELS)  # for the sums alone
