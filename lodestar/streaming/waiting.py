@@ -1,30 +1,26 @@
 """The sales fact from two streams, order headers and order lines, that are out of step.
 
-Spark keeps a state for each order: its header once that has come, until then its lines.
 A line that meets its header goes to the fact for good.  A line without one is recorded as
 waiting; when the header comes, at whatever time, the record is taken back and the line
-goes to the fact with its header.  Micro-batches only add to the folder, each under its own
-number, so one that is repeated after a failure replaces itself.
+goes to the fact with its header.  The headers seen so far and the lines that had to wait are
+kept in files beside the fact, which each micro-batch joins with its own rows.  Micro-batches
+only add files, each under its own number, and read those of lower numbers, so one that is
+repeated after a failure replaces itself.
 
-State stays for every order, as a line may be corrected months later.  For many orders let
-``spark.sql.streaming.stateStore.providerClass`` name the RocksDB provider, which keeps it
-on disk.
+Headers stay for every order, as a line may be corrected months later.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lodestar.plans import star
 from lodestar.plans.loads import STAR_DDL
-from lodestar.sources.tables import SOURCE_SCHEMAS
 
 Sources = Mapping[str, DataFrame]
 
@@ -34,24 +30,12 @@ HEADER = ("OrderDate", "CustomerID", "SalesPersonID", "TerritoryID")
 FINAL, WAITS, MET = "final", "waits", "met"
 
 
-def _match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pairs an order's new rows with what its state holds.  Lines and headers pass through
-    as text."""
-    header, waiting = state.get if state.exists else (None, "")
-    waiting, rows = waiting.splitlines(), pd.concat(list(batches))
-    lines, headers = list(rows["line"].dropna()), list(rows["header"].dropna())
-    out = []
-    if header is None and headers:
-        header = min(headers)
-        out += [(line, h, change) for line in waiting for h, change in ((None, MET), (header, FINAL))]
-        waiting = []
-    out += [(line, header, WAITS if header is None else FINAL) for line in lines]
-    state.update((header, "\n".join(waiting + lines) if header is None else ""))
-    yield pd.DataFrame(out, columns=["line", "header", "change"]).assign(order_id=key[0])
-
-
-def _as_text(columns: tuple[str, ...]) -> F.Column:
-    return F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))
+def _before(spark: SparkSession, folder: str, number: int, like: DataFrame) -> DataFrame:
+    """What micro-batches before ``number`` left in ``folder``: rows with the columns of ``like``."""
+    if number == 0:
+        return spark.createDataFrame([], like.schema)
+    kept = ", ".join(f"{c} {kind}" for c, kind in like.dtypes)
+    return spark.read.schema(f"{kept}, batch BIGINT").parquet(folder).where(F.col("batch") < number).drop("batch")
 
 
 def start_waiting_fact(src: Sources, lines: DataFrame, headers: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -61,22 +45,33 @@ def start_waiting_fact(src: Sources, lines: DataFrame, headers: DataFrame, folde
     Copies and corrections of lines are kept.  Should an order have several headers, the
     first to come counts.
     """
-    none = F.lit(None).cast("string")
-    rows = lines.select("SalesOrderID", _as_text(LINE).alias("line"), none.alias("header"))
-    rows = rows.unionByName(headers.select("SalesOrderID", none.alias("line"), _as_text(HEADER).alias("header")))
-    matched = rows.groupBy("SalesOrderID").applyInPandasWithState(
-        _match, "line string, header string, change string, order_id long", "header string, waiting string", "append", GroupStateTimeout.NoTimeout
-    )
+    none = F.lit(None)
+    rows = lines.select("SalesOrderID", F.struct(*LINE).alias("line"), none.alias("header"))
+    rows = rows.unionByName(headers.select("SalesOrderID", none.alias("line"), F.struct(*HEADER).alias("header")))
 
     def write(batch: DataFrame, number: int) -> None:
-        fields = [("line", "order_detail", LINE), ("header", "order_header", HEADER)]
-        kinds = {t: batch.sparkSession.createDataFrame([], SOURCE_SCHEMAS[t]).schema for _, t, _ in fields}
-        parsed = batch.withColumns({side: F.from_json(side, ", ".join(f"{c} string" for c in names)) for side, _, names in fields})
-        values = [F.col(f"{side}.{c}").cast(kinds[t][c].dataType).alias(c) for side, t, names in fields for c in names]
-        facts = star.fact_of_matched_lines(src, parsed.select(F.col("order_id").alias("SalesOrderID"), *values, "change").checkpoint(), ["change"])
+        spark = batch.sparkSession
+        came = batch.where("header IS NOT NULL").groupBy(F.col("SalesOrderID").alias("h_order")).agg(F.min("header").alias("header"))
+        fresh = batch.where("line IS NOT NULL").select("SalesOrderID", "line")
+        known = _before(spark, f"{folder}/_kept/headers", number, came)
+        came.join(known, "h_order", "left_anti").write.mode("overwrite").parquet(f"{folder}/_kept/headers/batch={number}")
+        came = spark.read.schema(came.schema).parquet(f"{folder}/_kept/headers/batch={number}")
+
+        same_order = F.col("SalesOrderID") == F.col("h_order")
+        change = F.when(F.col("h_order").isNull(), WAITS).otherwise(FINAL)
+        matched = fresh.join(known.unionByName(came), same_order, "left").withColumn("change", change).drop("h_order").persist()
+        waiting = matched.where(F.col("change") == WAITS).select("SalesOrderID", "line")
+        waiting.write.mode("overwrite").parquet(f"{folder}/_kept/lines/batch={number}")
+        met = _before(spark, f"{folder}/_kept/lines", number, waiting).join(came, same_order).drop("h_order")
+        taken_back = F.struct(F.lit(None).cast(met.schema["header"].dataType).alias("header"), F.lit(MET).alias("change"))
+        met = met.select("SalesOrderID", "line", F.inline(F.array(taken_back, F.struct("header", F.lit(FINAL).alias("change")))))
+
+        facts = matched.unionByName(met).select("SalesOrderID", "line.*", "header.*", "change")
+        facts = star.fact_of_matched_lines(src, facts, ["change"])
         facts.withColumn("recorded", F.current_timestamp()).write.mode("overwrite").parquet(f"{folder}/batch={number}")
+        matched.unpersist()
 
-    writer = matched.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

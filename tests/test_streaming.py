@@ -46,3 +46,17 @@ def test_lines_wait_for_their_headers(spark, tmp_path):
     assert {r.order_id for r in patient.collect()} == {2}
     seen = lines, headers
     arrive(1, lines[4:], [headers[0], headers[2]])
+
+
+def test_headers_and_lines_meet_without_state_for_each_order(spark, tmp_path):
+    """Orders are matched by joins, not one after the other by a function of their own."""
+    src = {t: _rows(spark, t, [], f"{key} LONG") for t, key in (("product", "ProductID"), ("product_subcategory", "ProductSubcategoryID"))}
+    src |= {t: _rows(spark, t, [], "BusinessEntityID LONG") for t in ("salesperson", "hr_employee", "department_history")}
+    _rows(spark, "order_detail", [(1,), (2,)], "SalesOrderID LONG").write.parquet(f"{tmp_path}/lines/0")
+    _rows(spark, "order_header", [(2, 5)], "SalesOrderID LONG, CustomerID LONG").write.parquet(f"{tmp_path}/headers/0")
+    streams = [read_stream(spark, t, f"{tmp_path}/{n}/*", 100) for n, t in (("lines", "order_detail"), ("headers", "order_header"))]
+    query = start_waiting_fact(src, *streams, f"{tmp_path}/fact", f"{tmp_path}/checkpoint")
+    query.awaitTermination()
+    assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+    found = read_waiting_fact(spark, f"{tmp_path}/fact").select("order_id", "customer_id").collect()
+    assert sorted(map(tuple, found)) == [(1, None), (2, 5)]
