@@ -5,9 +5,11 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import tracemalloc
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lodestar import jobs
@@ -167,3 +169,19 @@ def test_taste_counts_where_it_predicts(spark):
     assert sum(r.ProductID % 2 == (r.CustomerID % 3 == 0) for r in got) > 0.95 * len(got)
     few = recommend.recommend_products(src | {"product": spark.range(12).toDF("ProductID")}).groupBy("CustomerID").count()
     assert few.where("count > 10").isEmpty() and recommend.recommend_products(src, dt.datetime(2024, 2, 1)).count() == 6000
+
+
+def test_best_products_of_a_large_catalogue_take_little_memory():
+    rng = np.random.default_rng(1)
+    catalogue = recommend.Catalogue(np.arange(50_000) * 3, rng.random(50_000).round(2), rng.normal(size=(50_000, 4)))
+    tastes, bought = rng.normal(size=(recommend.BLOCK, 4)), [rng.choice(catalogue.ids, 9) for _ in range(recommend.BLOCK)]
+    for weight in (0.0, 0.1, 3.0):
+        tracemalloc.start()
+        found = list(catalogue.best(tastes, bought, weight, 10))
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000  # all scores at once take 100 MB
+        tracemalloc.stop()
+        for (ids, scores), taste, owned in list(zip(found, tastes, bought))[:20]:
+            every = catalogue.popularity + weight * (catalogue.factors @ taste)
+            every[np.isin(catalogue.ids, owned)] = -np.inf
+            best = np.lexsort((catalogue.ids, -every))[:10]
+            assert list(ids) == list(catalogue.ids[best]) and np.allclose(scores, every[best])
