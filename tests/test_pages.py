@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -74,3 +75,12 @@ def test_last_page_is_found(tmp_path, pages):
     assert reader.latestOffset() == {"page": pages}
     (tmp_path / str(pages + 1)).touch()
     assert reader.latestOffset() == {"page": pages + 1}
+
+
+def test_saved_bodies_are_handed_on_a_few_at_a_time(tmp_path):
+    for i in range(30):
+        (tmp_path / f"{i}.body").write_text(f"{i}" + "x" * 500_000)
+    listed = pd.DataFrame({"url": [f"u{i}" for i in range(30)], "saved": [f"{tmp_path}/{i}.body" for i in range(30)]})
+    parts = list(rest._reader()(iter([listed])))
+    assert max(len(part) for part in parts) <= 8
+    assert [(r.url, r.body[:2].strip("x")) for part in parts for r in part.itertuples()] == [(f"u{i}", str(i)) for i in range(30)]
