@@ -39,6 +39,12 @@ def test_similar_names_equal_comparing_all(spark, small_dir, made_up):
     assert len(got) == len(want) > 0 and {(r[0], r[1]): tuple(r)[2:] for r in got} == want
 
 
+def test_similar_names_compare_groups_only_of_likely_pairs(spark, small_dir):
+    plan = people.similar_people(read_sources(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line]
+    assert joins and not any("array_intersect" in line for line in joins)
+
+
 def test_period_lookup_equals_plain_search(spark):
     rng, day = random.Random(2), dt.datetime(2020, 1, 1)
     times = [None, *(day + dt.timedelta(days=rng.randint(0, 2000), microseconds=1) for _ in range(200))]
