@@ -339,7 +339,9 @@ def discover_references(src: Sources, min_share: float = 0.9) -> DataFrame:
     )
     columns = columns.checkpoint()  # one row per column
     keys = columns.where("is_key").select(F.col("source").alias("target"), "key_values")
-    values = counts.join(keys, F.col("source") == F.col("target")).select("target", "key_values", F.col("value").alias("key"))
+    # The keys are fewer than the columns.  Broadcast, they leave a column's values spread over
+    # all tasks; a join by name would gather them in one.
+    values = counts.join(F.broadcast(keys), F.col("source") == F.col("target")).select("target", "key_values", F.col("value").alias("key"))
     met = counts.join(values, F.col("value") == F.col("key")).where("source <> target")
     met = met.groupBy("source", "target", "key_values").agg(F.sum("n").alias("matched_rows"), F.count("*").alias("used_values"))
     found = met.join(columns.select("source", "checked_rows"), "source").where(F.col("matched_rows") >= F.col("checked_rows") * min_share - 1e-9)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -45,6 +46,17 @@ def test_similar_names_compare_groups_only_of_likely_pairs(spark, small_dir):
     assert joins and not any("array_intersect" in line for line in joins)
 
 
+def test_values_of_a_large_column_stay_spread_when_references_are_sought(spark, small_dir):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with tables too large to broadcast
+    try:
+        plan = quality.discover_references(read_sources(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert re.search(r"BroadcastHashJoin \[source#\d+\], \[target#\d+\]", plan)
+
+
 def test_period_lookup_equals_plain_search(spark):
     rng, day = random.Random(2), dt.datetime(2020, 1, 1)
     times = [None, *(day + dt.timedelta(days=rng.randint(0, 2000), microseconds=1) for _ in range(200))]
