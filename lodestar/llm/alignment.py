@@ -10,6 +10,7 @@ Spark adds the counts up.
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from lodestar.llm.rows import pieces, utf8
 
 KNOWN_WORDS = 1 << 19
+#: So many texts are encoded at a time: the tokenizers return far more about a text than its ids.
+TEXTS_AT_ONCE = 1 << 10
 #: Groups of more tokens have repeated ids counted before they are linked.
 LONG_GROUP = 64
 #: Where words can't be encoded one by one: beside other white space, and at a text's edges.
@@ -35,6 +38,7 @@ class ByteLevel:
     special tokens as plain text."""
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -85,10 +89,12 @@ class BothIds:
     def _ids(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
         """Both tokenizers' ids, or none for a text that either changes."""
         ids = []
-        for text, *both in zip(texts, *(t.encode(texts) for t in self.tokenizers)):
-            spelled = [b"".join(map(t.bytes.__getitem__, x)) for t, x in zip(self.tokenizers, both)]
-            same = spelled[0] == spelled[1] == b" " + text.encode()
-            ids.append(tuple(np.array(x if same else [], np.int32).tobytes() for x in both))
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            run = texts[first : first + TEXTS_AT_ONCE]
+            for text, *both in zip(run, *(t.encode(run) for t in self.tokenizers)):
+                spelled = [b"".join(map(t.bytes.__getitem__, x)) for t, x in zip(self.tokenizers, both)]
+                same = spelled[0] == spelled[1] == b" " + text.encode()
+                ids.append(tuple(np.array(x if same else [], np.int32).tobytes() for x in both))
         return ids
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:

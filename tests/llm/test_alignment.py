@@ -12,6 +12,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, decoders
 
+from lodestar.llm import alignment
 from lodestar.llm.queries import token_alignment
 
 
@@ -82,3 +83,20 @@ def test_alignment_equals_plain_loops(spark, tmp_path, rows):
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: tuple(r)[1:] for r in token_alignment(spark, str(tmp_path)).collect()}
     assert got == expected(texts)
+
+
+def test_new_words_are_encoded_a_few_at_a_time():
+    class Characters:
+        bytes = [bytes([i]) for i in range(128)]
+        most = 0
+
+        def encode(self, texts):
+            self.most = max(self.most, len(texts))
+            return [list(f" {t}".encode()) for t in texts]
+
+    both = alignment.BothIds.__new__(alignment.BothIds)
+    both.tokenizers, both.known, both.changed = (Characters(), Characters()), {}, set()
+    text = " ".join(map(str, range(5000)))
+    for (ids,) in both.encode([text]):
+        assert bytes(ids.tolist()).decode() == f" {text}"
+    assert all(0 < t.most <= 1024 for t in both.tokenizers)
