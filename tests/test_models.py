@@ -133,6 +133,19 @@ def test_segments_cover_customers_once(spark, sf_dir):
     assert again == {r["CustomerID"]: r["segment"] for r in rows}
 
 
+def test_segments_read_the_orders_once(spark, small_dir):
+    src = read_sources(spark, small_dir)
+    header, read = src["order_header"], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    models.customer_segments_clustering({**{n: src[n] for n in src}, "order_header": header.mapInArrow(counted, header.schema)}).collect()
+    assert 0 < read.value <= 2 * header.count()
+
+
 def test_recommendations_match_best_sellers_and_hold_nothing_bought(spark, sf_dir):
     until, had, later = dt.datetime(2024, 7, 1), {}, {}
     src = read_sources(spark, sf_dir)
