@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lodestar.functions.text import epoch_micros, year_month
 from lodestar.operators.joins import left_lookup
+from lodestar.operators.shares import shares
 from lodestar.operators.ranking import global_rank, ntile_from_rank
 from lodestar.plans import star
 from lodestar.plans.lines import latest_order_lines
@@ -334,8 +335,11 @@ def sales_by_territory_month(src: Sources) -> DataFrame:
 
 
 def sales_by_category(src: Sources) -> DataFrame:
-    """Fact revenue, quantity and distinct orders per product category and subcategory."""
-    return _fact(src).groupBy("product_category_id", "product_subcategory_id").agg(
+    """Fact revenue, quantity and distinct orders per product category and subcategory.
+
+    A task remembers its orders while it counts them, so it gets a bounded share of the lines."""
+    lines = src["order_detail"].select("SalesOrderID", "ProductID", "LineTotal", "OrderQty")
+    return star.fact_sales_from_lines(src, lines.repartition(shares(lines), "SalesOrderID")).groupBy("product_category_id", "product_subcategory_id").agg(
         F.sum("total_value").cast(MONEY).alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.countDistinct("order_id").alias("orders"),

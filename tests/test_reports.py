@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lodestar import jobs
+from lodestar.operators import shares
 from lodestar.plans.sql import reference_sql
+from lodestar.sources.tables import read_source
 from tests.compare import assert_same_rows
 from tests.conftest import duck_over, duck_with_star
 
@@ -53,3 +57,11 @@ def test_channel_profit_matches_reference_sql(spark, request, folder):
 def test_report_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
     assert_same_rows(df, duck_with_star(spark, odd_dir), reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["sales_by_category"])
+def test_orders_are_dealt_to_tasks_of_bounded_size(spark, sf_dir, monkeypatch, capsys, name):
+    monkeypatch.setattr(shares, "ROWS_PER_TASK", 500)
+    tasks = read_source(spark, sf_dir, "order_detail").count() // 500 + 1
+    getattr(jobs, name)(spark, sf_dir).explain()
+    assert tasks > 8 and re.search(rf"hashpartitioning\(\w+#\d+L, {tasks}\)", capsys.readouterr().out)
