@@ -41,14 +41,16 @@ def product_basket_pairs(src: Sources, min_baskets: int = 5) -> DataFrame:
 
     A basket is the set of distinct products of one order.  A pair can only reach
     the threshold when both products do, so baskets are first reduced to frequent
-    products (exact pruning), and pairs are formed only inside each basket.
+    products (exact pruning), and pairs are formed only inside each basket.  A task
+    gets a bounded share of the baskets, because it holds their products and pairs.
     """
+    tasks = shares(src["order_detail"])
     baskets = src["order_detail"].select(
         F.col("SalesOrderID").alias("basket"), F.col("ProductID").alias("item")
-    ).distinct()
+    ).repartition(tasks, "basket").distinct()
     item_counts = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("item_baskets"))
     frequent = item_counts.where(F.col("item_baskets") >= min_baskets)
-    kept = baskets.join(frequent.select("item"), "item", "left_semi")
+    kept = baskets.join(frequent.select("item"), "item", "left_semi").repartition(tasks, "basket")
     a = kept.select(F.col("basket"), F.col("item").alias("product_a"))
     b = kept.select(F.col("basket").alias("basket_b"), F.col("item").alias("product_b"))
     pairs = (

@@ -59,7 +59,7 @@ def test_report_on_odd_rows(spark, odd_dir, name):
     assert_same_rows(df, duck_with_star(spark, odd_dir), reference_sql(name))
 
 
-@pytest.mark.parametrize("name", ["sales_by_category"])
+@pytest.mark.parametrize("name", ["product_basket_pairs", "sales_by_category"])
 def test_orders_are_dealt_to_tasks_of_bounded_size(spark, sf_dir, monkeypatch, capsys, name):
     monkeypatch.setattr(shares, "ROWS_PER_TASK", 500)
     tasks = read_source(spark, sf_dir, "order_detail").count() // 500 + 1
