@@ -1,9 +1,10 @@
 """Incremental maintenance: keyed upserts of order lines, a line-versioned fact kept
 current from a watermark, and the customer dimension merged instead of reloaded.
 
-Parquet tables cannot update rows in place, so each merge computes the new contents
-(one full outer join of target and batch on the key, with no window over the target),
-writes them beside it, and then points the target at them.
+Parquet tables cannot update rows in place, so each merge computes the new contents,
+writes them beside it, and then points the target at them.  Only the target's keys (and
+versions) are shuffled, to find the few rows that change; the others are written from
+where they are read.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodestar.operators.versions import latest_per_key
+from lodestar.operators.joins import fits_broadcast, left_lookup
+from lodestar.operators.versions import latest_in_place
 from lodestar.plans import star
 from lodestar.plans.lines import latest_lines
 from lodestar.sinks.tables import replace_contents
@@ -22,21 +24,27 @@ from lodestar.sinks.tables import replace_contents
 Sources = Mapping[str, DataFrame]
 
 
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` without those that equal a row of ``gone`` in all columns of ``gone``."""
+    return rows.join(F.broadcast(gone) if fits_broadcast(gone) else gone, gone.columns, "left_anti")
+
+
 def merge_newer(target: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
     """Keyed upsert: a batch row replaces the target row of its key when its version
     is strictly later, and is inserted when the key is new; otherwise the target row
     stays.  The target must hold one row per key; the batch may hold several (its
     latest wins).  Merging the same batch twice changes nothing.
+
+    The keys that both hold are looked up at once, and checkpointed.
     """
     cols = target.columns
-    newest = latest_per_key(batch.select(*cols), [key], version)
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols])
-    b = newest.select(*[F.col(c).alias(f"b_{c}") for c in cols])
-    joined = t.join(b, F.col(f"t_{key}") == F.col(f"b_{key}"), "full_outer")
-    take_batch = F.col(f"t_{key}").isNull() | (
-        F.col(f"b_{key}").isNotNull() & (F.col(f"b_{version}") > F.col(f"t_{version}"))
-    )
-    return joined.select(*[F.when(take_batch, F.col(f"b_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in cols])
+    arriving = batch.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_version"))
+    met = target.select(key, version).join(arriving, F.col(key) == F.col("_key"))
+    met = met.select(key, version, "_key", F.coalesce(F.col("_version") > F.col(version), F.lit(False)).alias("_replaced")).checkpoint()
+    kept = without(target, met.where("_replaced").select(key, version))
+    newest = latest_in_place(batch.select(*cols), [key], version)
+    fresh = left_lookup(newest, met.select("_key", "_replaced"), key, "_key", null_keys=False).where("_key IS NULL OR _replaced")
+    return kept.unionByName(fresh.select(*cols))
 
 
 def upsert_table(spark: SparkSession, table: str, batch: DataFrame, key: str, version: str) -> None:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from lodestar.operators.joins import left_lookup
 from lodestar.operators.ranking import global_rank, ntile_from_rank
-from lodestar.operators.versions import latest_per_key
-from lodestar.plans.merges import merge_newer
+from lodestar.operators.versions import latest_in_place, latest_per_key
+from lodestar.plans.merges import merge_newer, without
 
 
 def test_null_keys_spread_over_partitions_and_never_match(spark):
@@ -43,6 +43,36 @@ def test_latest_per_key_and_merge(spark):
     assert merged == [(1, t(2024, 2, 1), "b"), (2, t(2024, 5, 1), "e"), (3, t(2024, 3, 1), "d")]
 
 
+def test_rows_that_do_not_change_stay_where_they_are(spark):
+    t = dt.datetime
+    keys = [(i * 37) % 101 for i in range(1, 101)]
+    df = spark.createDataFrame([(k, t(2024, 1, 1), "a") for k in [*keys, keys[0]]], "k BIGINT, m TIMESTAMP_NTZ, v STRING").coalesce(1)
+    latest = latest_in_place(df, ["k"], "m")
+    assert [r.k for r in latest.collect()] == [*keys[1:], keys[0]]
+    batch = spark.createDataFrame([(keys[5], t(2024, 2, 1), "b"), (keys[6], t(2023, 1, 1), "b")], df.schema).coalesce(1)
+    merged = [(r.k, r.v) for r in merge_newer(df.limit(100).coalesce(1), batch, "k", "m").collect()]
+    assert merged == [(k, "a") for k in keys if k != keys[5]] + [(keys[5], "b")]
+
+
+def test_rows_to_keep_are_not_shuffled_for_the_few_to_drop(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ids = [(i * 37) % 101 for i in range(1, 101)]
+        rows = spark.createDataFrame([(i,) for i in ids], "line_id BIGINT").coalesce(1)
+        kept = without(rows, spark.createDataFrame([(ids[3],)], "line_id BIGINT")).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert [r.line_id for r in kept] == [i for i in ids if i != ids[3]]
+
+
+def test_missing_keys_and_versions_in_merges(spark):
+    t = dt.datetime
+    target = spark.createDataFrame([(None, t(2024, 1, 1), "a"), (1, None, "a"), (2, t(2024, 1, 1), "a")], "k BIGINT, m TIMESTAMP_NTZ, v STRING")
+    batch = spark.createDataFrame([(None, t(2024, 2, 1), "b"), (None, None, "c"), (1, t(2024, 2, 1), "b"), (2, None, "b")], target.schema)
+    merged = sorted((str(r.k), r.v) for r in merge_newer(target, batch, "k", "m").collect())
+    assert merged == [("1", "a"), ("2", "a"), ("None", "a"), ("None", "b")]
+
+
 def test_global_rank_and_ntile_match_python(spark):
     # Many ties in the first key: one value holds a third of all rows.
     rows = [(i, 0 if i % 3 == 0 else i % 17) for i in range(1000)]
