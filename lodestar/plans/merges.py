@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from lodestar.operators.joins import fits_broadcast, left_lookup
 from lodestar.operators.versions import latest_in_place
 from lodestar.plans import star
-from lodestar.plans.lines import latest_lines
 from lodestar.sinks.tables import replace_contents
 
 Sources = Mapping[str, DataFrame]
@@ -102,11 +101,12 @@ def incremental_fact_upsert(
     new_mark = changed.agg(F.max("ModifiedDate")).collect()[0][0]
     if new_mark is None:
         return spark.table(fact_table)
-    touched = changed.select(F.col("SalesOrderDetailID").alias("touched_id")).distinct()
+    touched = changed.select(F.col("SalesOrderDetailID").alias("line_id")).distinct()
     # A touched line's latest version is among the changed rows.
-    fresh = line_fact(src, latest_lines(changed))
-    kept = spark.table(fact_table).join(touched, F.col("line_id") == F.col("touched_id"), "left_anti")
-    replace_contents(spark, fact_table, kept.unionByName(fresh))
+    fresh = line_fact(src, latest_in_place(changed, ["SalesOrderDetailID"], "ModifiedDate"))
+    fact = spark.table(fact_table)
+    replaced = fact.select("line_id").join(touched, "line_id", "left_semi").distinct().checkpoint()
+    replace_contents(spark, fact_table, without(fact, replaced).unionByName(fresh))
     spark.createDataFrame([(job, new_mark)], WATERMARK_DDL).write.insertInto(watermark_table)
     return spark.table(fact_table)
 
