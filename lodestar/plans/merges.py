@@ -25,7 +25,7 @@ Sources = Mapping[str, DataFrame]
 
 def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
     """``rows`` without those that equal a row of ``gone`` in all columns of ``gone``."""
-    return rows.join(F.broadcast(gone) if fits_broadcast(gone) else gone, gone.columns, "left_anti")
+    return rows.join(F.broadcast(gone) if fits_broadcast(gone) else gone, gone.columns, "left_anti").select(*rows.columns)
 
 
 def merge_newer(target: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
