@@ -28,18 +28,25 @@ def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(gone) if fits_broadcast(gone) else gone, gone.columns, "left_anti").select(*rows.columns)
 
 
-def merge_newer(target: DataFrame, batch: DataFrame, key: str, version: str) -> DataFrame:
+def look_up(target: DataFrame, batch: DataFrame, key: str, version: str, *carried: str) -> DataFrame:
+    """Key, version and ``carried`` columns of the target rows whose keys ``batch`` holds,
+    and whether it replaces them (``_replaced``).  Looked up at once, and checkpointed."""
+    arriving = batch.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_version"))
+    met = target.select(key, version, *carried).join(arriving, F.col(key) == F.col("_key"))
+    replaced = F.coalesce(F.col("_version") > F.col(version), F.lit(False)).alias("_replaced")
+    return met.select(key, version, *carried, "_key", replaced).checkpoint()
+
+
+def merge_newer(target: DataFrame, batch: DataFrame, key: str, version: str, met: DataFrame | None = None) -> DataFrame:
     """Keyed upsert: a batch row replaces the target row of its key when its version
     is strictly later, and is inserted when the key is new; otherwise the target row
     stays.  The target must hold one row per key; the batch may hold several (its
     latest wins).  Merging the same batch twice changes nothing.
 
-    The keys that both hold are looked up at once, and checkpointed.
+    ``met`` is what ``look_up`` returned for the same rows, if it was called before.
     """
     cols = target.columns
-    arriving = batch.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_version"))
-    met = target.select(key, version).join(arriving, F.col(key) == F.col("_key"))
-    met = met.select(key, version, "_key", F.coalesce(F.col("_version") > F.col(version), F.lit(False)).alias("_replaced")).checkpoint()
+    met = look_up(target, batch, key, version) if met is None else met
     kept = without(target, met.where("_replaced").select(key, version))
     newest = latest_in_place(batch.select(*cols), [key], version)
     fresh = left_lookup(newest, met.select("_key", "_replaced"), key, "_key", null_keys=False).where("_key IS NULL OR _replaced")

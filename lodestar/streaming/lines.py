@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lodestar.plans import star
-from lodestar.plans.merges import merge_newer
+from lodestar.plans.merges import look_up, merge_newer
 from lodestar.sinks.tables import replace_contents
 from lodestar.sources.tables import SOURCE_SCHEMAS
 
@@ -101,13 +101,14 @@ def start_daily_sales(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = spark.table(lines_table)
-        orders = before.join(batch.select("SalesOrderDetailID").distinct(), "SalesOrderDetailID", "left_semi").select("SalesOrderID")
-        orders = orders.union(batch.select("SalesOrderID")).distinct().checkpoint()  # before the lines change
-        line_versions.publish(merge_newer(before, batch, "SalesOrderDetailID", "ModifiedDate"))
+        met = look_up(before, batch, "SalesOrderDetailID", "ModifiedDate", "SalesOrderID")  # before the lines change
+        line_versions.publish(merge_newer(before, batch, "SalesOrderDetailID", "ModifiedDate", met))
+        orders = met.select("SalesOrderID").union(batch.select("SalesOrderID")).distinct()
         h = headers.select(F.col("SalesOrderID").alias("h_order"), F.to_date("OrderDate").alias("t_day"))
-        touched = orders.join(h, F.col("SalesOrderID") == F.col("h_order")).select("t_day").distinct()
-        current = spark.table(lines_table)
-        fresh = daily_sales(current, headers).join(touched, F.col("order_day") == F.col("t_day"), "left_semi")
+        # One row per calendar day at most, so it can always be broadcast.
+        touched = F.broadcast(orders.join(h, F.col("SalesOrderID") == F.col("h_order")).select("t_day").distinct().checkpoint())
+        theirs = headers.join(touched, F.to_date("OrderDate") == F.col("t_day"), "left_semi")
+        fresh = daily_sales(spark.table(lines_table), theirs)
         kept = spark.table(daily_table).join(touched, F.col("order_day") == F.col("t_day"), "left_anti")
         day_versions.publish(kept.unionByName(fresh))
 

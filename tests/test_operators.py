@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lodestar.operators.joins import left_lookup
 from lodestar.operators.ranking import global_rank, ntile_from_rank
 from lodestar.operators.versions import latest_in_place, latest_per_key
-from lodestar.plans.merges import merge_newer, without
+from lodestar.plans.merges import look_up, merge_newer, without
 
 
 def test_null_keys_spread_over_partitions_and_never_match(spark):
@@ -113,3 +113,13 @@ def test_broadcast_bound_counts_rows_and_bytes(spark):
         assert not fits_broadcast(df)
     finally:
         spark.conf.unset("lodestar.broadcast.maxBytes")
+
+
+def test_a_merge_reads_the_keys_of_its_target_once(spark):
+    target = spark.createDataFrame([(1, 5, "a"), (2, 5, "b"), (3, 5, "c")], "k INT, m INT, v STRING")
+    batch = spark.createDataFrame([(1, 6, "A"), (2, 4, "B"), (4, 1, "D")], "k INT, m INT, v STRING")
+    met = look_up(target, batch, "k", "m", "v")
+    assert sorted((r.k, r.v, r._replaced) for r in met.collect()) == [(1, "a", True), (2, "b", False)]
+    merged = merge_newer(target, batch, "k", "m", met)
+    assert sorted(map(tuple, merged.collect())) == [(1, 6, "A"), (2, 5, "b"), (3, 5, "c"), (4, 1, "D")]
+    assert "Join" not in met._jdf.queryExecution().optimizedPlan().toString()  # found already

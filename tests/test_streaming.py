@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lodestar.plans import star
 from lodestar.sources.tables import SOURCE_SCHEMAS
-from lodestar.streaming.lines import read_stream
+from lodestar.streaming.lines import read_stream, start_daily_sales
 from lodestar.streaming.waiting import read_waiting_fact, start_waiting_fact
 
 
@@ -60,3 +60,23 @@ def test_headers_and_lines_meet_without_state_for_each_order(spark, tmp_path):
     assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
     found = read_waiting_fact(spark, f"{tmp_path}/fact").select("order_id", "customer_id").collect()
     assert sorted(map(tuple, found)) == [(1, None), (2, 5)]
+
+
+def test_a_line_moved_to_another_order_corrects_both_days(spark, tmp_path):
+    days = [dt.datetime(2024, 5, d, 23) for d in (1, 2, 3)]
+    headers = _rows(spark, "order_header", [(1, days[0]), (2, days[1]), (3, days[2])], "SalesOrderID LONG, OrderDate TIMESTAMP_NTZ")
+    spark.sql(f"CREATE DATABASE moved_lines LOCATION '{tmp_path}/moved_lines'")
+    spark.createDataFrame([], SOURCE_SCHEMAS["order_detail"]).write.saveAsTable("moved_lines.order_lines")
+    spark.sql("CREATE TABLE moved_lines.daily (order_day DATE, lines BIGINT, quantity BIGINT, revenue DECIMAL(38,6)) USING parquet")
+    columns = "SalesOrderID LONG, SalesOrderDetailID LONG, OrderQty INT, LineTotal DECIMAL(38,6), ModifiedDate TIMESTAMP_NTZ"
+
+    def arrive(number, *lines):
+        _rows(spark, "order_detail", lines, columns).write.parquet(f"{tmp_path}/lines/{number}")
+        stream = read_stream(spark, "order_detail", f"{tmp_path}/lines/*", 100)
+        start_daily_sales(stream, headers, "moved_lines.order_lines", "moved_lines.daily", f"{tmp_path}/checkpoint").awaitTermination()
+        spark.catalog.refreshTable("moved_lines.daily")  # the stream has a session of its own
+        return {r.order_day.day: (r.lines, r.quantity, r.revenue) for r in spark.table("moved_lines.daily").collect()}
+
+    one, two = Decimal(1), Decimal(2)
+    assert arrive(0, (1, 10, 1, one, days[0]), (1, 11, 1, one, days[0]), (3, 12, 5, two, days[0])) == {1: (2, 2, two), 3: (1, 5, two)}
+    assert arrive(1, (2, 10, 4, two, days[1])) == {1: (1, 1, one), 2: (1, 4, two), 3: (1, 5, two)}
